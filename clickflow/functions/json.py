@@ -40,20 +40,31 @@ def _schema(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
+# Leading word of ``schema_of_variant`` -> JSON kind; anything else is a
+# number (DECIMAL, DOUBLE, FLOAT).
+_KINDS = {
+    "VOID": "null", "BIGINT": "integer", "STRING": "string", "BOOLEAN": "boolean",
+    "OBJECT": "object", "ARRAY": "array",
+}
+
+
+def kind_of_schema(schema: Column) -> Column:
+    """JSON kind from a ``schema_of_variant`` string, computed once."""
+    lookup = F.create_map(*[F.lit(x) for kv in _KINDS.items() for x in kv])
+    word = F.substring_index(schema, "<", 1)
+    return F.when(schema.isNotNull(), F.coalesce(F.element_at(lookup, word), F.lit("number")))
+
+
 def json_kind(value: Column) -> Column:
     """JSON kind of a Variant: object, array, string, integer, number,
-    boolean or null.  ``integer`` means an integer within 64 bits."""
-    s = _schema(value)
-    return (
-        F.when(value.isNull(), F.lit(None))
-        .when(s == "VOID", "null")
-        .when(s == "BIGINT", "integer")
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .when(s.startswith("OBJECT"), "object")
-        .when(s.startswith("ARRAY"), "array")
-        .otherwise("number")
-    )
+    boolean or null (NULL when the value is absent).  ``integer`` means an
+    integer within 64 bits."""
+    return kind_of_schema(_schema(value))
+
+
+def is_object(value: Column) -> Column:
+    """Value is a JSON object (cheaper than computing its schema)."""
+    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
 
 
 def is_int64(value: Column) -> Column:
@@ -100,3 +111,18 @@ def doc_id(doc: Column) -> Column:
 def is_object_id(value: Column) -> Column:
     """Value is an object id, ``{"$oid": "<24 hex>"}``."""
     return object_id_hex(value).isNotNull()
+
+
+def with_parsed(df, text_col: str = "doc", name: str = "j"):
+    """Add the parsed Variant of ``text_col`` as column ``name``, parsing each
+    line exactly once.
+
+    Filters on a projected column are pushed below the projection with the
+    column's expression substituted, which would parse the text again for
+    every such filter.  Emitting the parsed value from a generator (a
+    one-element ``inline_outer``) makes it an attribute that later filters
+    and projections refer to instead.
+    """
+    cols = [F.col(c) for c in df.columns]
+    row = F.struct(*cols, parse_document(F.col(text_col)).alias(name))
+    return df.select(F.inline_outer(F.array(row)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.functions.json import doc_id, looks_like_object, parse_document
+from clickflow.functions.json import doc_id, looks_like_object, with_parsed
 
 
 def read_collection(
@@ -46,11 +46,8 @@ def collection_lines(event_docs: DataFrame, collection: str = "summary") -> Data
 def parsed_documents(event_docs: DataFrame, collection: str = "summary") -> DataFrame:
     """Lines of one collection with the document parsed as a Variant ``j``
     and ``is_object`` telling whether it is a JSON object."""
-    lines = collection_lines(event_docs, collection)
-    j = parse_document(F.col("doc"))
-    return lines.select("coll", "doc", j.alias("j")).withColumn(
-        "is_object", F.col("j").isNotNull() & looks_like_object(F.col("doc"))
-    )
+    lines = with_parsed(collection_lines(event_docs, collection).select("coll", "doc"))
+    return lines.withColumn("is_object", F.col("j").isNotNull() & looks_like_object(F.col("doc")))
 
 
 def object_documents(event_docs: DataFrame, collection: str = "summary") -> DataFrame:

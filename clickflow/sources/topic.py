@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickflow.functions.json import looks_like_object
+from clickflow.functions.json import looks_like_object, with_parsed
 from clickflow.schemas import MESSAGE_SCHEMA
 
 
@@ -111,7 +111,41 @@ def quarantine_bad_messages(topic: DataFrame) -> DataFrame:
 
 def readable_messages(topic: DataFrame) -> DataFrame:
     """Messages whose value is a JSON object, with the value parsed as a Variant."""
-    text = F.col("value").cast("string")
-    return topic.select(
-        "*", F.try_parse_json(text).alias("j")
-    ).where(F.col("j").isNotNull() & looks_like_object(text))
+    parsed = with_parsed(topic.withColumn("value_text", F.col("value").cast("string")), "value_text")
+    return parsed.where(F.col("j").isNotNull() & looks_like_object(F.col("value_text")))
+
+
+def as_topic_records(messages: DataFrame, topic: str, value_col: str = "message") -> DataFrame:
+    """Messages as keyless topic records: ``key`` NULL, ``value`` UTF-8 bytes."""
+    return messages.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.encode(F.col(value_col), "UTF-8").alias("value"),
+        F.lit(topic).alias("topic"),
+    )
+
+
+def publish_to_kafka(
+    messages: DataFrame,
+    bootstrap_servers: str,
+    topic: str = "product_views",
+    value_col: str = "message",
+    options: dict[str, str] | None = None,
+) -> None:
+    """Send each message as a keyless record; every task produces its own
+    partition of the messages in parallel."""
+    writer = (
+        as_topic_records(messages, topic, value_col).drop("topic").write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+    )
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
+
+
+def publish_to_folder(
+    messages: DataFrame, path: str, topic: str = "product_views", value_col: str = "message"
+) -> None:
+    """Append keyless topic records to a Parquet folder standing in for a
+    topic (for tests and for hand-over to another system)."""
+    as_topic_records(messages, topic, value_col).write.mode("append").parquet(path)
