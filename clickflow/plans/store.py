@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions.json import id_text, field
-from clickflow.operators import projection, store_reports, validation
+from clickflow.functions.json import json_kind, json_text
+from clickflow.operators import graph, projection, store_reports, validation
 from clickflow.schemas import DECLARED_FIELDS, EVENT_SCHEMA
 from clickflow.sources import store, topic as topic_source
 from clickflow.sources.tables import fresh_dir, read_table
@@ -232,3 +233,67 @@ def page_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_currency_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checkout lines per shop, currency and price pattern."""
     return store_reports.store_currency_mix(_objects(spark, tables_dir))
+
+
+# Graphs --------------------------------------------------------------------
+
+def url_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of shop pages over the referrer-to-page move graph."""
+    moves = store_reports.page_transition_counts(_objects(spark, tables_dir))
+    edges = moves.select(
+        F.col("from_page").alias("src"), F.col("to_page").alias("dst"),
+        F.col("moves").cast("double").alias("weight"),
+    )
+    return graph.page_rank(edges)
+
+
+def device_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices grouped through shared email addresses (case and surrounding
+    white space of emails ignored); each group is named by its smallest
+    device_id."""
+    j = F.col("j")
+    dev, mail = field(j, "device_id"), field(j, "email_address")
+    rows = _objects(spark, tables_dir).where(json_kind(dev) == "string").select(
+        json_text(dev).alias("node"),
+        F.when(json_kind(mail) == "string", F.lower(F.trim(json_text(mail)))).alias("key"),
+    )
+    links = rows.where(F.col("key").isNotNull() & (F.col("key") != "")).select("node", "key")
+    groups = graph.connected_groups(rows.select("node"), links)
+    return groups.select(F.col("node").alias("device_id"), F.col("label").alias("group_id"))
+
+
+# Landing table merge ---------------------------------------------------------
+
+def upsert_landing_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the exported ``summary`` documents into the typed landing table
+    by ``_id``: the landing table is first built from the same export, then
+    the export is merged into it, which collapses each id to its newest
+    version (largest time_stamp, then document text) and adds new ids.
+    Rows without an ``_id`` are kept as they are."""
+    path = fresh_dir(spark, "landing_events")
+    write_landing_table(_summary(spark, tables_dir), path)
+    landing = read_landing_table(spark, path)
+    new_lines = _summary(spark, tables_dir)
+    merged = merge_landing(landing, new_lines)
+    out = fresh_dir(spark, "landing_events")
+    merged.write.partitionBy("collection").parquet(out)
+    return read_landing_table(spark, out)
+
+
+def merge_landing(landing: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """The landing table after merging new JSON object lines by ``_id``.
+
+    New versions are reduced to one per id with ``max_by`` (a partial
+    aggregate, so an id exported very many times costs one row per task
+    before the shuffle); existing rows of those ids are replaced.
+    """
+    objects = new_lines.where(
+        F.try_parse_json(F.col("doc")).isNotNull() & F.regexp_like(F.col("doc"), F.lit(r"^[ \t\r\n]*\{"))
+    )
+    typed = projection.typed_events(objects.select("doc"))
+    keyed = typed.where(F.col("_id").isNotNull())
+    order = F.struct(F.coalesce("time_stamp", F.lit(-(2**63))), F.to_json(F.struct(*DECLARED_FIELDS)))
+    newest = keyed.groupBy("_id").agg(F.max_by(F.struct(*DECLARED_FIELDS), order).alias("e")).select("e.*")
+    unkeyed = typed.where(F.col("_id").isNull())
+    kept = landing.join(newest.select("_id"), "_id", "left_anti").select(*DECLARED_FIELDS)
+    return kept.unionByName(newest.select(*DECLARED_FIELDS)).unionByName(unkeyed.select(*DECLARED_FIELDS))
