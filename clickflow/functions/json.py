@@ -99,8 +99,14 @@ def object_id_hex(value: Column) -> Column:
 
 def id_text(value: Column) -> Column:
     """An ``_id`` value as text: a string as it is, an object id as its
-    24 lower-case hex; NULL when absent or of any other shape."""
-    return F.when(_schema(value) == "STRING", json_text(value)).otherwise(object_id_hex(value))
+    24 lower-case hex, any other value as its JSON text; NULL when absent
+    or a JSON null."""
+    kind = _schema(value)
+    return (
+        F.when(kind == "STRING", json_text(value))
+        .when(kind == "VOID", F.lit(None))
+        .otherwise(F.coalesce(object_id_hex(value), json_text(value)))
+    )
 
 
 def doc_id(doc: Column) -> Column:

@@ -247,6 +247,11 @@ def url_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.page_rank(edges)
 
 
+def strip_space(text):
+    """Text without leading and trailing white space of any kind."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def device_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices grouped through shared email addresses (case and surrounding
     white space of emails ignored); each group is named by its smallest
@@ -255,7 +260,7 @@ def device_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     dev, mail = field(j, "device_id"), field(j, "email_address")
     rows = _objects(spark, tables_dir).where(json_kind(dev) == "string").select(
         json_text(dev).alias("node"),
-        F.when(json_kind(mail) == "string", F.lower(F.trim(json_text(mail)))).alias("key"),
+        F.when(json_kind(mail) == "string", F.lower(strip_space(json_text(mail)))).alias("key"),
     )
     links = rows.where(F.col("key").isNotNull() & (F.col("key") != "")).select("node", "key")
     groups = graph.connected_groups(rows.select("node"), links)
