@@ -172,15 +172,21 @@ def first_copy_per_id(parsed: DataFrame) -> DataFrame:
     earliest producer timestamp, then smallest partition, then offset.
     Messages without an ``_id`` are each kept.
 
-    ``min_by`` is a partial aggregate, so a heavily replayed id is reduced
-    inside every task before the shuffle instead of sorting all its copies
-    in one task.
+    Only what the totals need travels: each message is first reduced to its
+    cart if it passes the checkout filters, else NULL (the choice of copy
+    still happens before any filter).  ``min_by`` is a partial aggregate, so
+    a heavily replayed id is reduced inside every task before the shuffle
+    instead of sorting all its copies in one task.
     """
+    m = F.col("m")
+    kept = parsed.select(
+        m["_id"].alias("_id"), "timestamp", "partition", "offset",
+        F.when(is_kept_checkout(m), m["cart_products"]).alias("cart"),
+    )
     order = F.struct("timestamp", "partition", "offset")
-    with_id = parsed.where(F.col("m._id").isNotNull())
-    without_id = parsed.where(F.col("m._id").isNull()).select("m")
-    first = with_id.groupBy(F.col("m._id").alias("_id")).agg(F.min_by("m", order).alias("m"))
-    return first.select("m").unionByName(without_id)
+    first = kept.where(F.col("_id").isNotNull()).groupBy("_id").agg(F.min_by("cart", order).alias("cart"))
+    rest = kept.where(F.col("_id").isNull()).select("cart")
+    return first.select("cart").unionByName(rest)
 
 
 def currency_totals_dedup(topic: DataFrame) -> DataFrame:
@@ -188,7 +194,8 @@ def currency_totals_dedup(topic: DataFrame) -> DataFrame:
     parsed = parse_checkouts(
         topic, F.col("value").cast("string"), keep=["timestamp", "partition", "offset"]
     )
-    items = explode_checkout_items(first_copy_per_id(parsed))
+    carts = first_copy_per_id(parsed).where(F.col("cart").isNotNull())
+    items = carts.select(F.posexplode("cart").alias("line_no", "item"))
     return sum_by_currency(price_lines(items))
 
 
