@@ -9,6 +9,7 @@ is zipped once per application into the shared folder and registered with
 from __future__ import annotations
 
 import os
+import tempfile
 import zipfile
 from pathlib import Path
 
@@ -29,6 +30,10 @@ def ship_package(spark: SparkSession) -> None:
     folder = fresh_dir(spark, "pyfiles")
     if folder.startswith("file:"):
         folder = folder[len("file:"):]
+    if "://" in folder:
+        # The shared folder is not on this machine's file system; build the
+        # archive on the driver, from where addPyFile serves it to executors.
+        folder = tempfile.mkdtemp(prefix="clickflow-pyfiles-")
     os.makedirs(folder, exist_ok=True)
     archive = os.path.join(folder, "clickflow.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
