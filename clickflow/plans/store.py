@@ -56,14 +56,14 @@ def check_dataset_ready(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge every line of ``summary`` against the contract, write accepted
+    """Check every line of ``summary`` against the contract, write accepted
     and rejected lines as two partitions of one table in a single pass, and
     return the distinct violations read from the rejected lines."""
-    judged = validation.judge_lines(_summary(spark, tables_dir)).withColumn(
+    checked = validation.check_lines(_summary(spark, tables_dir)).withColumn(
         "status", F.when(validation.has_violation(F.col("violations")), "rejected").otherwise("accepted")
     )
     out = fresh_dir(spark, "validated_events")
-    judged.select("coll", "doc", "doc_id", "violations", "status").write.partitionBy(
+    checked.select("coll", "doc", "doc_id", "violations", "status").write.partitionBy(
         "status"
     ).parquet(out)
     rejected = spark.read.parquet(out).where(F.col("status") == "rejected")
