@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.json import id_text, field
 from clickflow.functions.json import json_kind, json_text
-from clickflow.operators import graph, projection, store_reports, validation
+from clickflow.operators import graph, projection, recommend, store_reports, validation
 from clickflow.schemas import DECLARED_FIELDS, EVENT_SCHEMA
 from clickflow.sources import store, topic as topic_source
 from clickflow.sources.tables import fresh_dir, read_table
@@ -302,3 +302,9 @@ def merge_landing(landing: DataFrame, new_lines: DataFrame) -> DataFrame:
     unkeyed = typed.where(F.col("_id").isNull())
     kept = landing.join(newest.select("_id"), "_id", "left_anti").select(*DECLARED_FIELDS)
     return kept.unionByName(newest.select(*DECLARED_FIELDS)).unionByName(unkeyed.select(*DECLARED_FIELDS))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten new products per device, scored by how often they were bought
+    together with the products the device viewed, added or bought."""
+    return recommend.recommend(_objects(spark, tables_dir))

@@ -238,3 +238,47 @@ def test_approx_price_quantiles_rank_error(spark, tables):
             exact = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == est]
             assert ranks and min(abs(r - exact) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_product_recommendations(spark, tables):
+    weights = {"product_page_view": 1.0, "cart_add": 3.0, "checkout_success": 5.0}
+
+    def pid(v):
+        if isinstance(v, str):
+            return v
+        if isinstance(v, int) and not isinstance(v, bool) and -2**63 <= v < 2**63:
+            return str(v)
+        return None
+
+    interest, cooc, owned = defaultdict(float), Counter(), defaultdict(set)
+    for _d, o in _objects(tables):
+        dev, ev = o.get("device_id"), o.get("collection")
+        if not isinstance(dev, str) or ev not in weights:
+            continue
+        if ev == "checkout_success":
+            cart = o.get("cart_products")
+            ids = sorted({pid(it.get("product_id")) for it in cart if isinstance(it, dict)} - {None}) \
+                if isinstance(cart, list) else []
+            for p in ids:
+                interest[(dev, p)] += weights[ev]
+                owned[dev].add(p)
+            for i, a in enumerate(ids):
+                for b in ids[i + 1:]:
+                    cooc[(a, b)] += 1
+                    cooc[(b, a)] += 1
+        elif pid(o.get("product_id")) is not None:
+            interest[(dev, pid(o["product_id"]))] += weights[ev]
+    partners = defaultdict(list)
+    for (a, b), c in cooc.items():
+        partners[a].append((b, c))
+    scores = defaultdict(float)
+    for (dev, p), w in interest.items():
+        for q, c in partners[p]:
+            if q not in owned[dev]:
+                scores[(dev, q)] += w * c
+    per_dev = defaultdict(list)
+    for (dev, q), sc in scores.items():
+        per_dev[dev].append((-sc, q))
+    want = {(dev, r + 1): q for dev, lst in per_dev.items() for r, (_s, q) in enumerate(sorted(lst)[:10])}
+    got = {(r.device_id, r.rank): r.product_id for r in store.product_recommendations(spark, tables).collect()}
+    assert got == want
