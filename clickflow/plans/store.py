@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from clickflow.sources.tables import fresh_dir, read_table
 
 SUMMARY = "summary"
 
+log = logging.getLogger("clickflow")
+
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "event_docs")
@@ -112,7 +116,9 @@ def write_json_lines(records: DataFrame, path: str, text_col: str) -> int:
         return 0
     obs = Observation("written")
     records.observe(obs, F.count(F.lit(1)).alias("n")).select(text_col).write.text(path)
-    return int(obs.get["n"])
+    written = int(obs.get["n"])
+    log.info("wrote %d records to %s", written, path)
+    return written
 
 
 def read_json_lines(spark: SparkSession, path: str, text_col: str) -> DataFrame:
@@ -134,6 +140,7 @@ def replay_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic_dir = fresh_dir(spark, "product_views")
     obs = Observation("replayed")
     topic_source.publish_to_folder(messages.observe(obs, F.count(F.lit(1)).alias("n")), topic_dir)
+    log.info("replayed %d documents of %s to %s", int(obs.get["n"]), SUMMARY, topic_dir)
     return published_messages(spark, topic_dir)
 
 
@@ -161,7 +168,9 @@ def replay_new_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     on_topic = _topic_ids(spark, tables_dir).distinct()
     new = one_per_id.join(on_topic, "_id", "left_anti")
     topic_dir = fresh_dir(spark, "product_views")
-    topic_source.publish_to_folder(new, topic_dir)
+    obs = Observation("sent")
+    topic_source.publish_to_folder(new.observe(obs, F.count(F.lit(1)).alias("n")), topic_dir)
+    log.info("sent %d new messages to %s", int(obs.get["n"]), topic_dir)
     return published_messages(spark, topic_dir)
 
 

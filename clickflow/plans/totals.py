@@ -108,14 +108,17 @@ def ensure_totals_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The result table after merging fresh totals by product_id.
 
-    The merged table is written to a staging folder first; the current
-    table is never modified in place, so a failed load leaves it unchanged.
+    The fresh totals are written to a staging table, then merged with the
+    current table into a new table version; the current table is never
+    modified in place, so a failed load leaves it unchanged.
     """
-    new = sales.currency_totals(_topic(spark, tables_dir))
-    merged = totals.upsert_totals(_loaded(spark, tables_dir), new)
     staging = fresh_dir(spark, "currency_totals_staging")
-    merged.write.parquet(staging)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(staging)
+    replace_totals_folder(sales.currency_totals(_topic(spark, tables_dir)), staging)
+    new = spark.read.schema(TOTALS_SCHEMA).parquet(staging)
+    merged = totals.upsert_totals(_loaded(spark, tables_dir), new)
+    table = fresh_dir(spark, "currency_totals")
+    merged.write.parquet(table)
+    return spark.read.schema(TOTALS_SCHEMA).parquet(table)
 
 
 def accumulate_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
