@@ -41,3 +41,15 @@ def test_typed_events(spark):
     assert rows[0]._id == "5eeddd615ea1000001000001"
     assert rows[0].time_stamp == 5 and rows[0].ip == "1.2.3.4"
     assert rows[1]._id == "legacy-1" and rows[1].referrer_url is None
+
+
+def test_export_writes_nothing_for_no_documents(spark, tmp_path):
+    from clickflow.plans.store import write_json_lines
+
+    docs = store.object_documents(docs_frame(spark, ['{"_id": "a"}'], coll="other"))
+    out = str(tmp_path / "export")
+    assert write_json_lines(projection.extract_records(docs), out, "record") == 0
+    assert not (tmp_path / "export").exists()
+    docs = store.object_documents(docs_frame(spark, ['{"_id": "a", "device_id": "d"}', "[1]"]))
+    assert write_json_lines(projection.extract_records(docs), out, "record") == 1
+    assert json.loads(spark.read.text(out).first().value) == {"_id": "a", "device_id": "d"}
