@@ -145,7 +145,7 @@ def device_activity(docs: DataFrame) -> DataFrame:
     coll = field(j, "collection")
     rows = docs.select(
         _device(j).alias("device_id"),
-        F.when(json_kind(coll) == "string", json_text(coll)).alias("collection"),
+        _text_or_null(coll).alias("collection"),
         _positive_seconds(j).alias("ts"),
     ).where(F.col("device_id").isNotNull())
     return rows.groupBy("device_id").agg(

@@ -117,8 +117,8 @@ def test_device_activity(spark, tables):
             continue
         a = acc.setdefault(dev, {"events": 0, "types": set(), "checkouts": 0, "ts": []})
         a["events"] += 1
-        if isinstance(o.get("collection"), str):
-            a["types"].add(o["collection"])
+        if o.get("collection") is not None:
+            a["types"].add(_text(o["collection"]))
         a["checkouts"] += o.get("collection") == "checkout_success"
         if _secs(o) is not None:
             a["ts"].append(_secs(o))
