@@ -15,6 +15,7 @@ from clickflow.sources.totals_table import (
     append_totals_folder,
     conform_totals,
     ensure_totals_folder,
+    read_totals_folder,
     replace_totals_folder,
 )
 from clickflow.schemas import TOTALS_SCHEMA
@@ -93,7 +94,7 @@ def write_totals_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "totals_files")
     result = sales.currency_totals(_topic(spark, tables_dir))
     replace_totals_folder(result, out)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(out)
+    return read_totals_folder(spark, out)
 
 
 def ensure_totals_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def upsert_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     staging = fresh_dir(spark, "currency_totals_staging")
     replace_totals_folder(sales.currency_totals(_topic(spark, tables_dir)), staging)
-    new = spark.read.schema(TOTALS_SCHEMA).parquet(staging)
+    new = read_totals_folder(spark, staging)
     merged = totals.upsert_totals(_loaded(spark, tables_dir), new)
     table = fresh_dir(spark, "currency_totals")
     merged.write.parquet(table)
@@ -127,7 +128,7 @@ def accumulate_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = totals.accumulate_totals(_loaded(spark, tables_dir), new)
     out = fresh_dir(spark, "currency_totals")
     replace_totals_folder(result, out)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(out)
+    return read_totals_folder(spark, out)
 
 
 def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

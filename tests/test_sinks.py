@@ -38,7 +38,7 @@ def test_jdbc_round_trip_keeps_every_row(spark, parts, lo, hi):
     rows = [_row(1, "1.00"), _row(1, "1.00"), _row(None, "2.00"), _row(250, None), _row(-9, usd="3.10")]
     table = _totals_rows(spark, rows)
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
-    write_totals_jdbc(table, url, mode="overwrite", properties=DERBY)
+    write_totals_jdbc(table, url, mode="append", properties=DERBY)
     back = read_totals_jdbc(spark, url, num_partitions=parts, lower_bound=lo, upper_bound=hi,
                             properties=DERBY)
     assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
@@ -79,3 +79,16 @@ def test_stream_restart_counts_each_message_once(spark):
     want = {r.product_id: r.total_EUR for r in sales.currency_totals(topic).collect()}
     assert got == want == {0: Decimal("8.75"), 1: Decimal("8.75"), 2: Decimal("7.50")}
     assert os.path.isdir(ckpt.removeprefix("file:"))
+
+
+def test_replacing_twice_keeps_one_copy(spark):
+    from clickflow.sources.totals_table import read_totals_folder, replace_totals_folder
+
+    path = fresh_dir(spark, "totals_files")
+    first = _totals_rows(spark, [_row(1, "1.00"), _row(2, "2.00")])
+    second = _totals_rows(spark, [_row(3, "3.00")])
+    replace_totals_folder(first, path)
+    replace_totals_folder(first, path)
+    assert sorted(r.product_id for r in read_totals_folder(spark, path).collect()) == [1, 2]
+    replace_totals_folder(second, path)
+    assert [r.product_id for r in read_totals_folder(spark, path).collect()] == [3]
