@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickflow.functions.json import id_text, field
 from clickflow.functions.json import json_kind, json_text
@@ -90,12 +91,19 @@ def write_landing_table(lines: DataFrame, path: str) -> None:
     objects = lines.where(
         F.try_parse_json(F.col("doc")).isNotNull() & F.regexp_like(F.col("doc"), F.lit(r"^[ \t\r\n]*\{"))
     )
-    projection.typed_events(objects).write.mode("ignore").partitionBy("collection").parquet(path)
+    typed = projection.typed_events(objects)
+    # A partition value cannot hold the empty string (it reads back as NULL),
+    # so empty event types are marked in a data column.
+    typed = typed.withColumn("collection_empty", F.when(F.col("collection") == "", True))
+    typed.write.mode("ignore").partitionBy("collection").parquet(path)
 
 
 def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
     """The landing table with its declared column order."""
-    return spark.read.schema(EVENT_SCHEMA).parquet(path).select(*DECLARED_FIELDS)
+    schema = T.StructType(EVENT_SCHEMA.fields + [T.StructField("collection_empty", T.BooleanType())])
+    table = spark.read.schema(schema).parquet(path)
+    collection = F.when(F.col("collection_empty"), F.lit("")).otherwise(F.col("collection"))
+    return table.withColumn("collection", collection).select(*DECLARED_FIELDS)
 
 
 def extract_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,7 +298,9 @@ def upsert_landing_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     new_lines = _summary(spark, tables_dir)
     merged = merge_landing(landing, new_lines)
     out = fresh_dir(spark, "landing_events")
-    merged.write.partitionBy("collection").parquet(out)
+    merged.withColumn("collection_empty", F.when(F.col("collection") == "", True)).write.partitionBy(
+        "collection"
+    ).parquet(out)
     return read_landing_table(spark, out)
 
 

@@ -53,3 +53,15 @@ def test_export_writes_nothing_for_no_documents(spark, tmp_path):
     docs = store.object_documents(docs_frame(spark, ['{"_id": "a", "device_id": "d"}', "[1]"]))
     assert write_json_lines(projection.extract_records(docs), out, "record") == 1
     assert json.loads(spark.read.text(out).first().value) == {"_id": "a", "device_id": "d"}
+
+
+def test_landing_table_keeps_odd_event_types(spark, tmp_path):
+    from clickflow.plans.store import read_landing_table, write_landing_table
+
+    kinds = ["", " ", "checkout_success ", "Checkout-Success", None]
+    lines = docs_frame(spark, [json.dumps({"_id": f"i{n}", "collection": k}) for n, k in enumerate(kinds)])
+    path = str(tmp_path / "landing")
+    write_landing_table(lines, path)
+    write_landing_table(lines, path)
+    got = {r._id: r.collection for r in read_landing_table(spark, path).collect()}
+    assert got == {f"i{n}": k for n, k in enumerate(kinds)}
