@@ -63,8 +63,9 @@ def json_kind(value: Column) -> Column:
 
 
 def is_object(value: Column) -> Column:
-    """Value is a JSON object (cheaper than computing its schema)."""
-    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
+    """Value is a JSON object: only an object casts to a struct (with no
+    fields, nothing is extracted), which is cheaper than its schema."""
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
 def is_int64(value: Column) -> Column:
