@@ -36,6 +36,14 @@ def field(value: Column, name: str) -> Column:
     return F.try_variant_get(value, path, "variant")
 
 
+def fields(value: Column, names: list[str]) -> Column:
+    """Several top-level fields at once, as a struct of Variants (one pass
+    over the object instead of one lookup per field).  A field is SQL NULL
+    when absent and a JSON null Variant when null."""
+    spec = ",".join(f"`{n}`:variant" for n in names)
+    return F.try_variant_get(value, "$", f"struct<{spec}>")
+
+
 def _schema(value: Column) -> Column:
     return F.schema_of_variant(value)
 
