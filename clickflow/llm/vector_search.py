@@ -193,7 +193,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame
                     ["query_id", "vec_id", "score"],
                 )
 
-    dealt = rows.repartition("part", "pack").sortWithinPartitions("part", "pack", "role")
+    dealt = rows.repartition(max(1, names.count()), "part", "pack").sortWithinPartitions("part", "pack", "role")
     found = dealt.mapInArrow(searched, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
