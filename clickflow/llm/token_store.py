@@ -18,9 +18,11 @@ from __future__ import annotations
 import itertools
 import os
 import re
+import string
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -143,6 +145,13 @@ class TextEncoder:
         others = itertools.count(256)
         self._letters = {b: b if b in printable else next(others) for b in range(256)}
 
+    def _word(self, word: str) -> bytes:
+        """Ids of a piece that the vocabulary's splitting rule leaves whole."""
+        if word not in self._words:
+            letters = word.encode().decode("latin-1").translate(self._letters)
+            self._words[word] = _packed([t.id for t in self._tokenizer.model.tokenize(letters)])
+        return self._words[word]
+
     def _learn(self, pieces: list[str]) -> None:
         """Add the ids of new pieces, each with its leading space if it has one."""
         words = self._words
@@ -152,9 +161,11 @@ class TextEncoder:
         for piece in pieces:
             if piece in words:
                 continue
-            if piece[:1] == " " and piece[1:].isalpha():
-                letters = piece.encode().decode("latin-1").translate(self._letters)
-                words[piece] = _packed([t.id for t in self._tokenizer.model.tokenize(letters)])
+            # Letters, and the marks after them, are split off as one piece each.
+            word = piece.rstrip(string.punctuation)
+            if word[:1] == " " and word[1:].isalpha():
+                marks = piece[len(word) :]
+                words[piece] = self._word(word) + (self._word(marks) if marks else b"")
             else:
                 mixed.append(piece)
         for piece, code in zip(mixed, self._tokenizer.encode_batch_fast(mixed, add_special_tokens=False), strict=True):
@@ -184,6 +195,12 @@ class TextEncoder:
             yield flat[np.repeat(origin[own] - (to - n), n) + np.arange(to[-1])]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(vocabulary: str) -> TextEncoder:
+    """One encoder per Python process, so that its tasks share the words it knows."""
+    return TextEncoder(vocabulary)
+
+
 STORE_SCHEMA = "part int, block int, doc_ids array<bigint>, ends array<bigint>, codes binary"
 
 
@@ -195,7 +212,7 @@ def write_store(documents: DataFrame, vocabulary: str, end_id: int = END_ID) ->
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder(shared.value), TaskContext.get().partitionId()
+        encoder, part = shared_encoder(shared.value), TaskContext.get().partitionId()
         number, held, doc_ids, ends = 0, [], [], [0]
 
         def block() -> pa.RecordBatch:
