@@ -67,11 +67,13 @@ def page_rank(
         if change is None or change < tolerance:
             break
         y = both.select("page", (F.col("y") + (F.col("y") - F.col("yp")) * F.lit(gain)).alias("y"))
+    else:
+        raise RuntimeError(f"page ranks still change by {change:.1e} after {max_rounds} rounds")
     total = y.agg(F.sum("y")).first()[0]
     return y.select("page", (F.col("y") / F.lit(total)).alias("rank"))
 
 
-def connected_groups(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node ``(node)`` with the smallest node of its component,
     where nodes sharing a key in ``links (node, key)`` are connected.
 
@@ -85,7 +87,7 @@ def connected_groups(nodes: DataFrame, links: DataFrame, max_rounds: int = 100)
     shared_dir(spark)
     links = links.distinct().checkpoint()
     labels = nodes.distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         per_key = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
         per_node = links.join(per_key, "key").groupBy("node").agg(F.min("kl").alias("nl"))
         stepped = labels.join(per_node, "node", "left").select(

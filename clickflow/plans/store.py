@@ -309,7 +309,9 @@ def merge_landing(landing: DataFrame, new_lines: DataFrame) -> DataFrame:
 
     New versions are reduced to one per id with ``max_by`` (a partial
     aggregate, so an id exported very many times costs one row per task
-    before the shuffle); existing rows of those ids are replaced.
+    before the shuffle); existing rows of those ids are replaced.  Documents
+    without an id are added unless the table has them already, so merging the
+    same lines again changes nothing.
     """
     objects = new_lines.where(
         F.try_parse_json(F.col("doc")).isNotNull() & F.regexp_like(F.col("doc"), F.lit(r"^[ \t\r\n]*\{"))
@@ -318,9 +320,11 @@ def merge_landing(landing: DataFrame, new_lines: DataFrame) -> DataFrame:
     keyed = typed.where(F.col("_id").isNotNull())
     order = F.struct(F.coalesce("time_stamp", F.lit(-(2**63))), F.to_json(F.struct(*DECLARED_FIELDS)))
     newest = keyed.groupBy("_id").agg(F.max_by(F.struct(*DECLARED_FIELDS), order).alias("e")).select("e.*")
-    unkeyed = typed.where(F.col("_id").isNull())
+    unkeyed = typed.where(F.col("_id").isNull()).select(*DECLARED_FIELDS).exceptAll(
+        landing.where(F.col("_id").isNull()).select(*DECLARED_FIELDS)
+    )
     kept = landing.join(newest.select("_id"), "_id", "left_anti").select(*DECLARED_FIELDS)
-    return kept.unionByName(newest.select(*DECLARED_FIELDS)).unionByName(unkeyed.select(*DECLARED_FIELDS))
+    return kept.unionByName(newest.select(*DECLARED_FIELDS)).unionByName(unkeyed)
 
 
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from clickflow.sources.totals_table import read_totals_jdbc, write_totals_jdbc
 from clickflow.streaming import jobs
 from clickflow.streaming.sinks import latest_version
 
-from conftest import topic_frame
+from conftest import docs_frame, topic_frame
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
@@ -92,3 +92,48 @@ def test_replacing_twice_keeps_one_copy(spark):
     assert sorted(r.product_id for r in read_totals_folder(spark, path).collect()) == [1, 2]
     replace_totals_folder(second, path)
     assert [r.product_id for r in read_totals_folder(spark, path).collect()] == [3]
+
+
+def test_sinks_order_many_batches_by_number(spark):
+    from clickflow.streaming.jobs import latest_window_counts
+    from clickflow.streaming.sinks import append_batch, batch_rows, read_batches, write_version
+
+    versions, windows = fresh_dir(spark, "versions"), fresh_dir(spark, "windows")
+    for batch in range(12):
+        write_version(spark.createDataFrame([(batch,)], "n int"), versions, batch)
+        rows = [(0, 1, "checkout", batch + 1)]
+        append_batch(spark.createDataFrame(rows, "window_start int, window_end int, collection string, messages long"), windows, batch)
+    write_version(spark.createDataFrame([(110,)], "n int"), versions, 11)  # the last batch runs again
+    assert [r.n for r in latest_version(spark, versions).collect()] == [110]
+    assert read_batches(spark, windows).count() == 12
+    assert [r.messages for r in latest_window_counts(batch_rows(spark, windows)).collect()] == [12]
+
+
+def test_unfinished_version_is_not_read(spark):
+    from clickflow.sources.totals_table import read_totals_folder, replace_totals_folder
+
+    path = fresh_dir(spark, "totals_files")
+    replace_totals_folder(_totals_rows(spark, [_row(1, "1.00")]), path)
+    writing = _totals_rows(spark, [_row(9, "9.00")]).write
+    writing.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/version={2**62}")
+    assert [r.product_id for r in read_totals_folder(spark, path).collect()] == [1]
+
+
+def test_merging_the_same_documents_twice_changes_nothing(spark):
+    from clickflow.operators import projection
+    from clickflow.plans.store import merge_landing
+
+    # Made-up events, one of them without an _id.
+    lines = docs_frame(spark, ['{"_id": "a", "time_stamp": 5}', '{"time_stamp": 6}'])
+    empty = projection.typed_events(lines.select("doc")).limit(0)
+    once = merge_landing(empty, lines)
+    assert once.count() == 2
+    assert merge_landing(once, lines).count() == 2
+
+
+def test_page_rank_does_not_return_unfinished_ranks(spark):
+    from clickflow.operators.graph import page_rank
+
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1), ("c", "a", 2), ("a", "c", 3)], "src string, dst string, weight long")
+    with pytest.raises(RuntimeError, match="after 1 rounds"):
+        page_rank(edges, tolerance=0.0, max_rounds=1)
