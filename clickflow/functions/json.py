@@ -9,8 +9,9 @@ bits are ``BIGINT``; every other number is ``DECIMAL(p,s)`` or ``DOUBLE``
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
@@ -128,9 +129,49 @@ def is_object_id(value: Column) -> Column:
     return object_id_hex(value).isNotNull()
 
 
-def with_parsed(df, text_col: str = "doc", name: str = "j"):
+def repeated_keys_allowed(df: DataFrame) -> DataFrame:
+    """Let the frame's session read objects that repeat a key, the last value
+    counting, as Spark's typed JSON reader always does."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
+def _closed(text: Column) -> Column:
+    """The text as value ``v`` of an object that goes on after it: text after
+    the first JSON value then makes the object malformed or hides ``end``."""
+    return F.concat(F.lit('{"v":'), text, F.lit(',"end":true}'))
+
+
+def is_json(text: Column) -> Column:
+    """The whole text is one JSON value."""
+    return F.from_json(_closed(text), "end boolean")["end"].isNotNull()
+
+
+def whole_decimals_marked(text: Column) -> Column:
+    """JSON text whose numbers like ``5.0`` carry an exponent, ``5.0E0``.
+
+    A Variant keeps ``5.0`` as the decimal 5 and writes it back as an integer,
+    but keeps a number with an exponent as a double.  Quotes split the text
+    into parts outside and inside strings; escaped backslashes and quotes
+    are first set aside as control characters, which JSON text cannot hold.
+    """
+    has_any = F.regexp_like(text, F.lit(r"[:,\[]\s*-?[0-9]+\.0+[\s,}\]]"))
+    hidden = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    parts = F.transform(F.split(hidden, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.regexp_replace(part, r"(\.0++)(?![0-9eE])", "$1E0")
+    ).otherwise(part))
+    marked = F.replace(
+        F.replace(F.array_join(parts, '"'), F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\")
+    )
+    return F.when(has_any, marked).otherwise(text)
+
+
+def with_parsed(
+    df: DataFrame, text_col: str = "doc", name: str = "j", keep_decimals: bool = False
+) -> DataFrame:
     """Add the parsed Variant of ``text_col`` as column ``name``, parsing each
-    line exactly once.
+    line exactly once; text that is not exactly one JSON value gives NULL.
+    ``keep_decimals`` keeps ``5.0`` apart from ``5`` when written back.
 
     Filters on a projected column are pushed below the projection with the
     column's expression substituted, which would parse the text again for
@@ -138,6 +179,53 @@ def with_parsed(df, text_col: str = "doc", name: str = "j"):
     one-element ``inline_outer``) makes it an attribute that later filters
     and projections refer to instead.
     """
-    cols = [F.col(c) for c in df.columns]
-    row = F.struct(*cols, parse_document(F.col(text_col)).alias(name))
-    return df.select(F.inline_outer(F.array(row)))
+    text = F.col(text_col)
+    if keep_decimals:
+        text = whole_decimals_marked(text)
+    parsed = F.from_json(_closed(text), "v variant, end boolean")
+    rows = _generated(df, [F.col(c) for c in df.columns], parsed)
+    return rows.select(*df.columns, F.when(F.col("_parsed.end"), F.col("_parsed.v")).alias(name))
+
+
+def _generated(df: DataFrame, cols: list[Column], parsed: Column) -> DataFrame:
+    row = F.struct(*cols, parsed.alias("_parsed"))
+    return repeated_keys_allowed(df).select(F.inline_outer(F.array(row)))
+
+
+def typed_value(value: Column, dtype: T.DataType, text=json_text) -> Column:
+    """A Variant as a column of type ``dtype``.
+
+    Integers and booleans are taken only from JSON integers (within the
+    type's range) and booleans, text by the function ``text``.  A value of
+    another type is NULL for that field alone, also inside lists.
+    """
+    if isinstance(dtype, T.StructType):
+        members = [typed_value(field(value, f.name), f.dataType, text).alias(f.name) for f in dtype.fields]
+        return F.when(is_object(value), F.struct(*members))
+    if isinstance(dtype, T.ArrayType):
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        return F.transform(elements, lambda x: typed_value(x, dtype.elementType, text))
+    if isinstance(dtype, T.StringType):
+        return text(value)
+    kind = "BOOLEAN" if isinstance(dtype, T.BooleanType) else "BIGINT"
+    return F.when(_schema(value) == kind, F.try_variant_get(value, "$", dtype.simpleString()))
+
+
+def scalar_text(value: Column) -> Column:
+    """Text of a string, number or boolean; NULL for objects and lists."""
+    return F.when(~F.regexp_like(_schema(value), F.lit("^(OBJECT|ARRAY)")), json_text(value))
+
+
+def parse_typed(df: DataFrame, text: Column, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
+    """Columns ``keep`` and the struct ``m``: the fields of ``schema`` read
+    from JSON object text by :func:`typed_value`.  Text that is not exactly
+    one JSON object gives NULL fields.  Only those fields are built."""
+    keep = keep or []
+    members = ",".join(f"`{f.name}`:variant" for f in schema.fields)
+    parsed = F.from_json(_closed(text), f"v struct<{members}>, end boolean")
+    rows = _generated(df, [F.col(c) for c in keep], parsed)
+    read = F.col("_parsed")
+    typed = [
+        F.when(read["end"], typed_value(read["v"][f.name], f.dataType)).alias(f.name) for f in schema.fields
+    ]
+    return rows.select(*keep, F.struct(*typed).alias("m"))

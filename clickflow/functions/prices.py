@@ -17,7 +17,12 @@ from clickflow.schemas import PRICE_TYPE
 
 
 def _to_decimal(text: Column) -> Column:
-    return text.try_cast(PRICE_TYPE)
+    """Digits with at most one '.' as an exact decimal, NULL for other text.
+    A number too large for the type is an error: as NULL, its sales would
+    silently be missing from the totals."""
+    too_large = F.regexp_like(text, F.lit(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"))
+    error = F.raise_error(F.concat(F.lit("price out of range: "), text)).cast(PRICE_TYPE)
+    return F.coalesce(text.try_cast(PRICE_TYPE), F.when(too_large, error))
 
 
 def strip_price(price: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickflow.functions.json import parse_typed
 from clickflow.functions.prices import read_price
 from clickflow.functions.time import epoch_timestamp
 from clickflow.schemas import (
@@ -67,7 +68,7 @@ def parse_checkouts(
 ) -> DataFrame:
     """Parse message text with the narrow checkout schema into column ``m``."""
     schema = checkout_schema(id_as_text=coerce_ids, with_options=with_options)
-    return source.select(*(keep or []), F.from_json(text, schema).alias("m"))
+    return parse_typed(source, text, schema, keep)
 
 
 def explode_checkout_items(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:

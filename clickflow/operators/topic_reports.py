@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickflow.functions.json import field, is_int64
+from clickflow.functions.json import field, is_int64, repeated_keys_allowed
 from clickflow.functions.time import epoch_day
-from clickflow.sources.topic import message_status
+from clickflow.sources.topic import decode_messages, message_status
 
 
 def topic_offset_ranges(topic: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def message_event_seconds(topic: DataFrame) -> DataFrame:
     """Messages whose value is an object with ``time_stamp`` a JSON integer
     above 0, with that value and the producer timestamp."""
     schema = T.StructType([T.StructField("time_stamp", T.LongType())])
-    parsed = topic.select("timestamp", F.from_json(F.col("value").cast("string"), schema).alias("m"))
+    parsed = decode_messages(topic, schema, ["timestamp"])
     return parsed.select("timestamp", F.col("m.time_stamp").alias("time_stamp")).where(
         F.col("time_stamp") > 0
     )
@@ -69,6 +69,6 @@ def time_stamp_reason(value) -> F.Column:
 
 def invalid_time_report(topic: DataFrame) -> DataFrame:
     """Message counts by the reason their time_stamp is kept or dropped."""
-    return topic.groupBy(time_stamp_reason(F.col("value")).alias("reason")).agg(
+    return repeated_keys_allowed(topic).groupBy(time_stamp_reason(F.col("value")).alias("reason")).agg(
         F.count(F.lit(1)).alias("messages")
     )

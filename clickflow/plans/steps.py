@@ -29,7 +29,8 @@ def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _summary_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.object_documents(read_table(spark, tables_dir, "event_docs"), "summary")
+    docs = read_table(spark, tables_dir, "event_docs")
+    return store.object_documents(docs, "summary", keep_decimals=True)
 
 
 # Sources and sinks ----------------------------------------------------------
@@ -110,9 +111,8 @@ def encode_message(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message parsed against the fixed message schema, as a struct."""
-    return _topic(spark, tables_dir).select(
-        "partition", "offset", topic_source.decode_message(F.col("value")).alias("event")
-    )
+    decoded = topic_source.decode_messages(_topic(spark, tables_dir), keep=["partition", "offset"])
+    return decoded.withColumnRenamed("m", "event")
 
 
 def flatten_event(spark: SparkSession, tables_dir: str) -> DataFrame:

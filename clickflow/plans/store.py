@@ -25,8 +25,8 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "event_docs")
 
 
-def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.object_documents(_docs(spark, tables_dir), SUMMARY)
+def _objects(spark: SparkSession, tables_dir: str, keep_decimals: bool = False) -> DataFrame:
+    return store.object_documents(_docs(spark, tables_dir), SUMMARY, keep_decimals)
 
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,10 +88,7 @@ def land_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_landing_table(lines: DataFrame, path: str) -> None:
     """Write typed events of JSON object lines, partitioned by collection,
     only if nothing exists at ``path``."""
-    objects = lines.where(
-        F.try_parse_json(F.col("doc")).isNotNull() & F.regexp_like(F.col("doc"), F.lit(r"^[ \t\r\n]*\{"))
-    )
-    typed = projection.typed_events(objects)
+    typed = projection.typed_events(lines)
     # A partition value cannot hold the empty string (it reads back as NULL),
     # so empty event types are marked in a data column.
     typed = typed.withColumn("collection_empty", F.when(F.col("collection") == "", True))
@@ -109,7 +106,7 @@ def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
 def extract_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export nine fields of every ``summary`` object document as JSON
     lines to an output folder, and return the records."""
-    records = projection.extract_records(_objects(spark, tables_dir))
+    records = projection.extract_records(_objects(spark, tables_dir, keep_decimals=True))
     out = fresh_dir(spark, "extract")
     written = write_json_lines(records, out, "record")
     if written == 0:
@@ -144,7 +141,7 @@ def replay_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _docs(spark, tables_dir)
     write_landing_table(store.collection_lines(docs, SUMMARY), fresh_dir(spark, "landing_events"))
     validation.check_dataset_ready(docs, SUMMARY)
-    messages = projection.replay_messages(store.object_documents(docs, SUMMARY))
+    messages = projection.replay_messages(store.object_documents(docs, SUMMARY, keep_decimals=True))
     topic_dir = fresh_dir(spark, "product_views")
     obs = Observation("replayed")
     topic_source.publish_to_folder(messages.observe(obs, F.count(F.lit(1)).alias("n")), topic_dir)
@@ -169,7 +166,7 @@ def _topic_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_new_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish only ``summary`` events whose ``_id`` is not yet on the
     topic, one message per id, and return what was published."""
-    candidates = projection.replay_messages(_objects(spark, tables_dir)).where(
+    candidates = projection.replay_messages(_objects(spark, tables_dir, keep_decimals=True)).where(
         F.col("_id").isNotNull()
     )
     one_per_id = candidates.groupBy("_id").agg(F.min("message").alias("message"))
@@ -313,10 +310,7 @@ def merge_landing(landing: DataFrame, new_lines: DataFrame) -> DataFrame:
     without an id are added unless the table has them already, so merging the
     same lines again changes nothing.
     """
-    objects = new_lines.where(
-        F.try_parse_json(F.col("doc")).isNotNull() & F.regexp_like(F.col("doc"), F.lit(r"^[ \t\r\n]*\{"))
-    )
-    typed = projection.typed_events(objects.select("doc"))
+    typed = projection.typed_events(new_lines)
     keyed = typed.where(F.col("_id").isNotNull())
     order = F.struct(F.coalesce("time_stamp", F.lit(-(2**63))), F.to_json(F.struct(*DECLARED_FIELDS)))
     newest = keyed.groupBy("_id").agg(F.max_by(F.struct(*DECLARED_FIELDS), order).alias("e")).select("e.*")

@@ -43,17 +43,23 @@ def collection_lines(event_docs: DataFrame, collection: str = "summary") -> Data
     return event_docs.where(F.col("coll") == F.lit(collection))
 
 
-def parsed_documents(event_docs: DataFrame, collection: str = "summary") -> DataFrame:
+def parsed_documents(
+    event_docs: DataFrame, collection: str = "summary", keep_decimals: bool = False
+) -> DataFrame:
     """Lines of one collection with the document parsed as a Variant ``j``
     and ``is_object`` telling whether it is a JSON object."""
-    lines = with_parsed(collection_lines(event_docs, collection).select("coll", "doc"))
+    lines = with_parsed(collection_lines(event_docs, collection).select("coll", "doc"), keep_decimals=keep_decimals)
     return lines.withColumn("is_object", F.col("j").isNotNull() & looks_like_object(F.col("doc")))
 
 
-def object_documents(event_docs: DataFrame, collection: str = "summary") -> DataFrame:
-    """Lines of one collection that are JSON objects, with ``doc_id``."""
+def object_documents(
+    event_docs: DataFrame, collection: str = "summary", keep_decimals: bool = False
+) -> DataFrame:
+    """Lines of one collection that are JSON objects, with ``doc_id``.
+    Projections that write JSON again set ``keep_decimals``, so that 5.0 does
+    not turn into the integer 5."""
     return (
-        parsed_documents(event_docs, collection)
+        parsed_documents(event_docs, collection, keep_decimals)
         .where("is_object")
         .withColumn("doc_id", doc_id(F.col("j")))
     )

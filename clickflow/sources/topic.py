@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickflow.functions.json import looks_like_object, with_parsed
+from clickflow.functions.json import is_json, looks_like_object, parse_typed, with_parsed
 from clickflow.schemas import MESSAGE_SCHEMA
 
 
@@ -67,32 +67,33 @@ def value_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def decode_message(value: Column, schema: T.StructType = MESSAGE_SCHEMA) -> Column:
-    """Parse a message value against a fixed schema.
+def decode_messages(
+    topic: DataFrame, schema: T.StructType = MESSAGE_SCHEMA, keep: list[str] | None = None
+) -> DataFrame:
+    """Parse message values against a fixed schema into the struct ``m``.
 
     A value of the wrong type is NULL for that field alone, also inside
     lists; a malformed or non-object value gives all fields NULL.
     """
-    return F.from_json(value.cast("string"), schema)
+    return parse_typed(topic, F.col("value").cast("string"), schema, keep)
 
 
 def parse_messages(topic: DataFrame, schema: T.StructType = MESSAGE_SCHEMA) -> DataFrame:
     """One row per message: its position and the typed message fields."""
-    return topic.select(
-        "partition", "offset", decode_message(F.col("value"), schema).alias("m")
-    ).select("partition", "offset", *[F.col("m")[f.name].alias(f.name) for f in schema.fields])
+    return decode_messages(topic, schema, ["partition", "offset"]).select(
+        "partition", "offset", *[F.col("m")[f.name].alias(f.name) for f in schema.fields]
+    )
 
 
 def message_status(value: Column) -> Column:
     """Why a message value is not a readable JSON object, or NULL when it is:
     'null_value', 'empty', 'not_json' or 'not_object'."""
     text = value.cast("string")
-    parsed = F.try_parse_json(text)
     return (
         F.when(value.isNull(), "null_value")
         .when(~F.is_valid_utf8(text), "not_json")
         .when(F.regexp_like(text, F.lit(r"^[ \t\r\n]*$")), "empty")
-        .when(parsed.isNull(), "not_json")
+        .when(~is_json(text), "not_json")
         .when(~looks_like_object(text), "not_object")
     )
 

@@ -43,3 +43,9 @@ def test_strip_and_locale(spark):
 def test_unknown_mode():
     with pytest.raises(ValueError):
         read_price(F.lit("1"), "guess")
+
+
+def test_a_price_beyond_the_type_is_an_error(spark):
+    huge = spark.createDataFrame([("9" * 19,)], "price string")
+    with pytest.raises(Exception, match="price out of range"):
+        huge.select(read_price(F.col("price"))).collect()

@@ -43,6 +43,17 @@ def test_typed_events(spark):
     assert rows[1]._id == "legacy-1" and rows[1].referrer_url is None
 
 
+def test_typed_events_take_wrong_shapes_as_null(spark):
+    # Made-up events with values of the wrong shape.
+    docs = ['{"_id": "{odd}", "ip": {"a": 1}, "product_id": 12345678.5, "api_version": true, "option": {"x": 1}, '
+            '"cart_products": [null, "gift", {"product_id": 7, "amount": "2"}]}', '{"_id": {"x": 1}}', "[1]"]
+    first, second = projection.typed_events(docs_frame(spark, docs)).collect()
+    assert (first._id, first.ip, first.product_id, first.api_version) == ("{odd}", None, "12345678.5", "true")
+    assert first.option is None and first.cart_products[:2] == [None, None]
+    assert (first.cart_products[2].product_id, first.cart_products[2].amount) == ("7", None)
+    assert second._id is None
+
+
 def test_export_writes_nothing_for_no_documents(spark, tmp_path):
     from clickflow.plans.store import write_json_lines
 

@@ -6,17 +6,62 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
+from decimal import Decimal
 
 import duckdb
 import pytest
 
+from clickflow.operators import sales
+from clickflow.operators.projection import replay_messages
+from clickflow.operators.validation import check_rule
 from clickflow.plans import store
-from clickflow.sources.topic import parse_messages
+from clickflow.sources.store import object_documents
+from clickflow.sources.topic import parse_messages, quarantine_bad_messages
 
-from conftest import topic_frame
+from conftest import docs_frame, topic_frame
 from test_contract_brute_force import doc_id
 
 
+def test_odd_cart_items_cost_only_themselves(spark):
+    # Made-up checkouts: a text and a null beside cart items, prices as numbers.
+    items = (
+        '"gift", {"product_id": 1, "amount": 1, "price": 12345678.55, "currency": "$"}, null, '
+        '{"product_id": 2, "amount": 2, "price": 0.0005, "currency": "$"}'
+    )
+    kept = '{"time_stamp": 5, "collection": "checkout_success", "cart_products": [%s]}' % items
+    values = [kept, kept + " junk", kept + "} junk", kept.replace('"time_stamp": 5', '"time_stamp": 5.0'),
+              kept.replace('"time_stamp": 5', '"time_stamp": 0, "time_stamp": 5')]
+    topic = topic_frame(spark, values)
+    got = [(r.offset, r.line_no, r.product_id, r.price) for r in sales.cart_lines(topic).collect()]
+    prices = [(1, 1, Decimal("12345678.55")), (3, 2, Decimal("0.0005"))]
+    assert sorted(got) == [(offset, *line) for offset in (0, 4) for line in prices]
+    assert [r.offset for r in quarantine_bad_messages(topic).orderBy("offset").collect()] == [1, 2]
+
+
+def test_repeated_keys_read_alike_in_every_job(spark):
+    doc = '{"_id": "a", "_id": "b", "time_stamp": 1, "current_url": "u", "collection": "c"}'
+    docs = docs_frame(spark, [doc, doc + " junk"])
+    assert [r.doc_id for r in object_documents(docs).collect()] == ["b"]
+    assert parse_messages(topic_frame(spark, [doc])).first()._id == "b"
+    assert [r.path for r in check_rule(docs, "V1").collect()] == [""]
+
+
+def test_replayed_decimals_stay_decimals(spark):
+    # A made-up event whose texts look like numbers and hold quotes.
+    event = {
+        "_id": "a", "time_stamp": 5.0, "current_url": 'say \\"x\\\\": 5.0, ', "collection": "checkout_success",
+        "cart_products": [{"product_id": 1, "amount": 2.0, "price": 12345678.5, "currency": "$"}, 7.00, 8],
+    }
+    docs = object_documents(docs_frame(spark, [json.dumps(event)]), keep_decimals=True)
+    message = replay_messages(docs).first().message
+    sent = json.loads(message)
+    assert {k: repr(v) for k, v in sent.items() if k != "cart_products"} == {
+        k: repr(v) for k, v in event.items() if k != "cart_products"}
+    assert repr(sorted(sent["cart_products"][0].items())) == repr(sorted(event["cart_products"][0].items()))
+    assert repr(sent["cart_products"][1:]) == "[7.0, 8]"
+    assert sales.cart_lines(topic_frame(spark, [message])).count() == 0
+
+
 def test_message_typing(spark):
     # Made-up messages with wrongly typed fields.
     values = [
