@@ -51,11 +51,13 @@ class Words:
         return mixed[places], places
 
 
-def slices(batches: Iterable[pa.RecordBatch], most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``most_bytes`` of text, so that what a
+def slices(
+    batches: Iterable[pa.RecordBatch], most_bytes: int = 1 << 22, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most_bytes`` of the column, so that what a
     task derives from one batch stays small whatever the texts' lengths."""
     for batch in batches:
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < len(batch):
             done = sizes[start - 1] if start else 0
