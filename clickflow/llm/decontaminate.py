@@ -119,13 +119,13 @@ def places(documents: DataFrame, bitmap: np.ndarray, sizes: list[int]) -> DataFr
                     around = [words.distinct[c] for c in words.codes[low : min(stop, p + WINDOW_WORDS)]]
                     own[t].append({"hash": h, "at": p - start, "before": p - low, "around": around})
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.diff(words.starts)), pa.array(own, pa.list_(place))],
-                ["doc_id", "n_words", "places"],
+                [batch["doc_id"], batch["text_hash"], pa.array(np.diff(words.starts)), pa.array(own, pa.list_(place))],
+                ["doc_id", "text_hash", "n_words", "places"],
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
         found,
-        "doc_id bigint, n_words bigint, "
+        "doc_id bigint, text_hash bigint, n_words bigint, "
         "places array<struct<hash:bigint,at:bigint,before:int,around:array<string>>>",
     )
 
@@ -144,7 +144,7 @@ def covered(spans: Column) -> Column:
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_words, n_hit (words inside a benchmark
+    """One row per document: doc_id, text_hash, n_words, n_hit (words inside a benchmark
     window) and the sorted item_ids found."""
     ship_package(documents.sparkSession)
     items = stored(item_shingles(benchmark), "benchmark_items")
@@ -168,15 +168,16 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("item_id")).alias("items"),
     )
     found = found.select("row_id", covered(F.col("spans")).alias("n_hit"), "items")
-    return rows.select("row_id", "doc_id", "n_words").join(found, "row_id", "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+    return rows.select("row_id", "doc_id", "text_hash", "n_words").join(found, "row_id", "left").select(
+        "doc_id", "text_hash", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any window of the benchmark."""
-    return without(documents, stored(contamination(documents, benchmark).where("n_hit > 0").select("doc_id"), "leaks"))
+    leaks = contamination(documents, benchmark).where("n_hit > 0").select("doc_id", "text_hash")
+    return without(documents, stored(leaks, "leaks"))
 
 
 def check_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm.components import component_roots
-from clickflow.llm.tables import stored, without
+from clickflow.llm.tables import only, stored, without
 from clickflow.sources.shipping import ship_package
 from clickflow.sources.tables import read_table
 
@@ -68,18 +68,19 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every document, the fingerprint as a signed long."""
+    """``(doc_id, text_hash, fingerprint)`` of every document, the fingerprint as a signed long."""
     ship_package(documents.sparkSession)
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [fingerprint(t.as_py(), shingle_words) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.array(values, "u8").view("i8"))], ["doc_id", "fingerprint"]
+                [batch["doc_id"], batch["text_hash"], pa.array(np.array(values, "u8").view("i8"))],
+                ["doc_id", "text_hash", "fingerprint"],
             )
 
-    rows = documents.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
+    rows = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    return rows.mapInArrow(hashed, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 class AnchorCode:
@@ -226,34 +227,37 @@ def neighbours(placed: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` of every document."""
+    """``(doc_id, text_hash, fingerprint, component_id, component_text)`` of
+    every document.  The last two are the doc_id and text hash of its group's
+    first document; those without a doc_id come last."""
     hashed = stored(fingerprints(documents), "fingerprints")
-    prints = stored(
-        hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints"
-    )
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    prints = stored(hashed.groupBy("fingerprint").agg(F.min(place).alias("first")), "distinct_fingerprints")
     roots = component_roots(neighbours(at_anchors(prints.select("fingerprint"))))
     roots = stored(roots.join(prints, roots["node"] == prints["fingerprint"]), "linked_fingerprints")
-    components = roots.groupBy("root").agg(F.min("first_id").alias("least_id"))
-    linked = roots.join(components, "root").select("node", "least_id")
+    components = roots.groupBy("root").agg(F.min("first").alias("least"))
+    linked = roots.join(components, "root").select("node", "least")
+    least = F.when(F.col("node").isNull(), F.col("first")).otherwise(F.col("least"))
     groups = prints.join(linked, prints["fingerprint"] == linked["node"], "left").select(
-        F.col("fingerprint").alias("of"),
-        F.when(F.col("node").isNull(), F.col("first_id")).otherwise(F.col("least_id")).alias("component_id"),
+        F.col("fingerprint").alias("of"), least["doc_id"].alias("component_id"),
+        least["text_hash"].alias("component_text"),
     )
     return hashed.join(groups, hashed["fingerprint"] == groups["of"]).drop("of")
 
 
 def deduplicated(documents: DataFrame) -> DataFrame:
     """The documents with one of each group of near duplicates: the one with
-    the smallest doc_id.  Repeated rows of one doc_id are reduced to one."""
+    the smallest doc_id.  Different texts stay, also without a doc_id or under
+    the same one; rows that repeat both are reduced to one."""
     groups = stored(near_duplicates(documents), "near_duplicates")
-    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
+    first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("component_text"))
+    dropped = groups.where(~first).select("doc_id", "text_hash")
     repeated = stored(
-        groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated"
+        groups.where(first).groupBy("doc_id", "text_hash").agg(F.count("*").alias("n")).where("n > 1").drop("n"),
+        "repeated",
     )
     kept = without(documents, dropped.union(repeated))
-    ids = repeated.select(F.col("doc_id").alias("again"))
-    again = documents.join(ids, documents["doc_id"].eqNullSafe(ids["again"]), "left_semi")
-    return kept.union(without(again, dropped).dropDuplicates(["doc_id"]))
+    return kept.union(only(documents, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

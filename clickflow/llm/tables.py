@@ -28,10 +28,20 @@ def word_count(text: Column) -> Column:
 
 
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not in ``dropped (doc_id)``; a null
-    doc_id matches a null one."""
-    ids = dropped.select(dropped["doc_id"].alias("dropped_id"))
-    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["dropped_id"]), "left_anti")
+    """The documents that are not in ``dropped (doc_id, text_hash)``."""
+    return _matched(documents, dropped, "left_anti")
+
+
+def only(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents that are in ``chosen (doc_id, text_hash)``."""
+    return _matched(documents, chosen, "left_semi")
+
+
+def _matched(documents: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """A doc_id can be null or name several texts, so the text counts too."""
+    keys = rows.select(rows["doc_id"].alias("of_id"), rows["text_hash"].alias("of_text"))
+    same = documents["doc_id"].eqNullSafe(keys["of_id"]) & (F.xxhash64(documents["text"]) == keys["of_text"])
+    return documents.join(keys, same, how)
 
 
 def running_totals(
