@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 FILTER_BITS_LOG2 = 26
@@ -50,6 +50,24 @@ class Words:
         places = np.flatnonzero(self._text[:n] == self._text[size - 1 :][:n])
         return mixed[places], places
 
+    def long_shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``shingles``, with other hashes, in a number of steps that grows with
+        the logarithm of ``size``: longer runs are put together from shorter ones."""
+
+        def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+            first = (first[: len(second)] ^ (second >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + second
+            return first ^ (first >> np.uint64(29))
+
+        run, length = self.hashes[self.codes], 1
+        whole, done = None, 0
+        while done < size:
+            if size & length:
+                whole = run if whole is None else joined(whole, run[done:])
+                done += length
+            run, length = joined(run, run[length:]), 2 * length
+        places = np.flatnonzero(self._text[: len(whole)] == self._text[size - 1 :][: len(whole)])
+        return whole[places], places
+
 
 def slices(
     batches: Iterable[pa.RecordBatch], most_bytes: int = 1 << 22, column: str = "text"
@@ -69,12 +87,20 @@ def slices(
 def hash_filter(hashes: DataFrame) -> np.ndarray:
     """Bitmap of the top bits of ``hashes (hash)``, built in the cluster; its
     size does not depend on their number."""
+    return bitmap_of(bitmap_parts(hashes).toLocalIterator())
+
+
+def bitmap_parts(hashes: DataFrame) -> DataFrame:
+    """``(part, bits)``: the pieces of the bitmap, of a fixed number and size."""
     bit = F.shiftrightunsigned("hash", 64 - FILTER_BITS_LOG2)
-    parts = hashes.groupBy(F.floor(bit / _BUCKET_BITS).alias("part")).agg(
+    return hashes.groupBy(F.floor(bit / _BUCKET_BITS).alias("part")).agg(
         F.bitmap_construct_agg(F.pmod(bit, F.lit(_BUCKET_BITS))).alias("bits")
     )
+
+
+def bitmap_of(parts: Iterable[Row]) -> np.ndarray:
     bitmap = np.zeros((1 << FILTER_BITS_LOG2) // 8, "u1")
-    for row in parts.toLocalIterator():
+    for row in parts:
         at = row["part"] * _BUCKET_BITS // 8
         bitmap[at : at + len(row["bits"])] = np.frombuffer(row["bits"], "u1")
     return bitmap
