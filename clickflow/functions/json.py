@@ -136,15 +136,23 @@ def repeated_keys_allowed(df: DataFrame) -> DataFrame:
     return df
 
 
-def _closed(text: Column) -> Column:
-    """The text as value ``v`` of an object that goes on after it: text after
-    the first JSON value then makes the object malformed or hides ``end``."""
-    return F.concat(F.lit('{"v":'), text, F.lit(',"end":true}'))
+_END = "end of text"
+_END_MARK = f'{{"{_END}":true}}'
+
+
+def _listed(text: Column, kind: str) -> Column:
+    """The text and an end mark as a list of elements of type ``kind``.
+
+    A parser stops after the first value it finds.  In a list, more text after
+    that value makes the list malformed, longer, or end before its mark.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")), f"array<{kind}>")
 
 
 def is_json(text: Column) -> Column:
     """The whole text is one JSON value."""
-    return F.from_json(_closed(text), "end boolean")["end"].isNotNull()
+    values = _listed(text, "string")
+    return F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1)) == _END_MARK), F.lit(False))
 
 
 def whole_decimals_marked(text: Column) -> Column:
@@ -182,9 +190,10 @@ def with_parsed(
     text = F.col(text_col)
     if keep_decimals:
         text = whole_decimals_marked(text)
-    parsed = F.from_json(_closed(text), "v variant, end boolean")
-    rows = _generated(df, [F.col(c) for c in df.columns], parsed)
-    return rows.select(*df.columns, F.when(F.col("_parsed.end"), F.col("_parsed.v")).alias(name))
+    rows = _generated(df, [F.col(c) for c in df.columns], _listed(text, "variant"))
+    values = F.col("_parsed")
+    whole = (F.size(values) == 2) & field(F.get(values, F.lit(1)), _END).isNotNull()
+    return rows.select(*df.columns, F.when(whole, F.get(values, F.lit(0))).alias(name))
 
 
 def _generated(df: DataFrame, cols: list[Column], parsed: Column) -> DataFrame:
@@ -222,10 +231,10 @@ def parse_typed(df: DataFrame, text: Column, schema: T.StructType, keep: list[st
     one JSON object gives NULL fields.  Only those fields are built."""
     keep = keep or []
     members = ",".join(f"`{f.name}`:variant" for f in schema.fields)
-    parsed = F.from_json(_closed(text), f"v struct<{members}>, end boolean")
-    rows = _generated(df, [F.col(c) for c in keep], parsed)
-    read = F.col("_parsed")
+    rows = _generated(df, [F.col(c) for c in keep], _listed(text, f"struct<{members},`{_END}`:boolean>"))
+    values = F.col("_parsed")
+    whole = (F.size(values) == 2) & F.get(values, F.lit(1))[_END]
     typed = [
-        F.when(read["end"], typed_value(read["v"][f.name], f.dataType)).alias(f.name) for f in schema.fields
+        F.when(whole, typed_value(F.get(values, F.lit(0))[f.name], f.dataType)).alias(f.name) for f in schema.fields
     ]
     return rows.select(*keep, F.struct(*typed).alias("m"))

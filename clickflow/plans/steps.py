@@ -10,6 +10,8 @@ rename_currency_columns -> cast_output_types.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from clickflow.functions.json import field, id_text
 from clickflow.functions.prices import strip_price
 from clickflow.functions.time import epoch_timestamp
 from clickflow.operators import projection, sales
-from clickflow.plans.store import read_landing_table, write_json_lines, write_landing_table
+from clickflow.plans.store import ensure_landing_table, write_json_lines
 from clickflow.schemas import CHECKOUT_SUCCESS, CURRENCY_COLUMNS, LINE_TOTAL_TYPE, TOTAL_COLUMNS, TOTAL_TYPE
 from clickflow.sources import store
 from clickflow.sources import topic as topic_source
@@ -69,10 +71,9 @@ def ensure_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the typed landing table, then ask again: the second call finds
     it and writes nothing, so the table holds each line once."""
     lines = store.collection_lines(read_table(spark, tables_dir, "event_docs"), "summary")
-    path = fresh_dir(spark, "landing_events")
-    write_landing_table(lines, path)
-    write_landing_table(lines, path)
-    return read_landing_table(spark, path)
+    name = f"landing_events_{uuid.uuid4().hex}"
+    ensure_landing_table(lines, name)
+    return ensure_landing_table(lines, name)
 
 
 def count_records(spark: SparkSession, tables_dir: str) -> DataFrame:

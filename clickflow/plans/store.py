@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 import logging
+import zlib
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -77,28 +78,52 @@ def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Projections and sinks -----------------------------------------------------
 
-def land_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def land_events(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Parse ``summary`` documents once into the typed landing table,
-    partitioned by event type; an existing table is left untouched."""
+    partitioned by event type; an existing table is left untouched.  It is the
+    catalog table ``table``, or a new folder without a name."""
+    lines = _summary(spark, tables_dir)
+    if table:
+        return ensure_landing_table(lines, table)
     path = fresh_dir(spark, "landing_events")
-    write_landing_table(_summary(spark, tables_dir), path)
+    write_landing_table(lines, path)
     return read_landing_table(spark, path)
 
 
+def ensure_landing_table(lines: DataFrame, name: str) -> DataFrame:
+    """The landing table ``name`` of the Spark catalog.  Only if it does not
+    exist, it is created from JSON object lines; documents of one event type are
+    brought together, so that each type has few files."""
+    spark = lines.sparkSession
+    if not spark.catalog.tableExists(name):
+        # The hint also splits an event type that is too large for one task.
+        grouped = _landing_rows(lines).hint("rebalance", "collection")
+        grouped.write.mode("ignore").partitionBy("collection").option(
+            "path", fresh_dir(spark, "landing_events")
+        ).saveAsTable(name)
+    return _declared(spark.table(name))
+
+
 def write_landing_table(lines: DataFrame, path: str) -> None:
     """Write typed events of JSON object lines, partitioned by collection,
     only if nothing exists at ``path``."""
-    typed = projection.typed_events(lines)
+    _landing_rows(lines).write.mode("ignore").partitionBy("collection").parquet(path)
+
+
+def _landing_rows(lines: DataFrame) -> DataFrame:
     # A partition value cannot hold the empty string (it reads back as NULL),
     # so empty event types are marked in a data column.
-    typed = typed.withColumn("collection_empty", F.when(F.col("collection") == "", True))
-    typed.write.mode("ignore").partitionBy("collection").parquet(path)
+    typed = projection.typed_events(lines)
+    return typed.withColumn("collection_empty", F.when(F.col("collection") == "", True))
 
 
 def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
     """The landing table with its declared column order."""
     schema = T.StructType(EVENT_SCHEMA.fields + [T.StructField("collection_empty", T.BooleanType())])
-    table = spark.read.schema(schema).parquet(path)
+    return _declared(spark.read.schema(schema).parquet(path))
+
+
+def _declared(table: DataFrame) -> DataFrame:
     collection = F.when(F.col("collection_empty"), F.lit("")).otherwise(F.col("collection"))
     return table.withColumn("collection", collection).select(*DECLARED_FIELDS)
 
@@ -134,13 +159,16 @@ def read_json_lines(spark: SparkSession, path: str, text_col: str) -> DataFrame:
     )
 
 
-def replay_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay_events(spark: SparkSession, tables_dir: str, landing_table: str | None = None) -> DataFrame:
     """Replay every ``summary`` object document as a six-field keyless
     message: make sure the landing table exists, check the collection,
-    publish, and return what was published."""
+    publish, and return what was published.  Each export has its own landing
+    table unless one is named; a later replay finds it and writes none."""
     docs = _docs(spark, tables_dir)
-    write_landing_table(store.collection_lines(docs, SUMMARY), fresh_dir(spark, "landing_events"))
-    validation.check_dataset_ready(docs, SUMMARY)
+    table = landing_table or f"landing_events_{zlib.crc32(tables_dir.encode()):08x}"
+    validation.require_dataset(docs, SUMMARY)
+    ensure_landing_table(store.collection_lines(docs, SUMMARY), table)
+    validation.check_table_ready(spark, table)
     messages = projection.replay_messages(store.object_documents(docs, SUMMARY, keep_decimals=True))
     topic_dir = fresh_dir(spark, "product_views")
     obs = Observation("replayed")

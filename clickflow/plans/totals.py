@@ -29,6 +29,15 @@ def _loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform_totals(read_table(spark, tables_dir, "loaded_totals"))
 
 
+def _appended(result: DataFrame, table: str | None) -> DataFrame:
+    """The result table in folder ``table`` after appending to it; without a
+    name, a new table in the shared folder."""
+    spark = result.sparkSession
+    table = table or fresh_dir(spark, "currency_totals")
+    append_totals_folder(result, table)
+    return spark.read.schema(TOTALS_SCHEMA).parquet(table)
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priced checkout lines with the event's epoch seconds."""
     topic = _topic(spark, tables_dir)
@@ -37,16 +46,13 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.price_lines(items, keep=["time_stamp"])
 
 
-def currency_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def currency_totals(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Job: read the whole topic once, total checkout sales per product and
-    currency token, append them to the result table, and return the rows
-    appended.  The table here is a fresh Parquet folder in the shared
-    folder; :func:`clickflow.sources.totals_table.write_totals_jdbc` is the
-    SQL sink."""
+    currency token, append them to the result table, and return the table.
+    It is a Parquet folder; :func:`clickflow.sources.keyed_table.load_totals`
+    is the SQL sink."""
     result = sales.currency_totals(_topic(spark, tables_dir))
-    table = fresh_dir(spark, "currency_totals")
-    append_totals_folder(result, table)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(table)
+    return _appended(result, table)
 
 
 def currency_totals_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,28 +60,22 @@ def currency_totals_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.currency_totals(_topic(spark, tables_dir))
 
 
-def currency_totals_locale(spark: SparkSession, tables_dir: str) -> DataFrame:
+def currency_totals_locale(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Currency totals reading each price by its decimal mark and grouping."""
     result = sales.currency_totals(_topic(spark, tables_dir), price_mode="locale")
-    table = fresh_dir(spark, "currency_totals")
-    append_totals_folder(result, table)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(table)
+    return _appended(result, table)
 
 
-def currency_totals_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def currency_totals_dedup(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Currency totals counting each message ``_id`` once."""
     result = sales.currency_totals_dedup(_topic(spark, tables_dir))
-    table = fresh_dir(spark, "currency_totals")
-    append_totals_folder(result, table)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(table)
+    return _appended(result, table)
 
 
-def currency_totals_coerce_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+def currency_totals_coerce_ids(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Currency totals reading digit-text product ids as numbers."""
     result = sales.currency_totals(_topic(spark, tables_dir), coerce_ids=True)
-    table = fresh_dir(spark, "currency_totals")
-    append_totals_folder(result, table)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(table)
+    return _appended(result, table)
 
 
 def currency_totals_from_docs(spark: SparkSession, tables_dir: str) -> DataFrame:

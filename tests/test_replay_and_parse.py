@@ -129,3 +129,22 @@ def test_replay_new_events(spark, tables):
     got = [r._id for r in store.replay_new_events(spark, tables).collect()]
     assert len(got) == len(set(got))
     assert set(got) == {i for i in s if i not in t}
+
+
+@pytest.mark.parametrize("after", [',"x":1', " junk", ",{}", "]", "}", ',"end":true,"v":{}', '],"w":[{}'])
+def test_more_than_one_value_is_not_a_document(spark, after):
+    # Made-up message with text after its object.
+    text = '{"_id": "a", "time_stamp": 5, "current_url": "u", "collection": "c"}'
+    statuses = quarantine_bad_messages(topic_frame(spark, [text, text + after, after + text])).collect()
+    assert [(r["offset"], r["reason"]) for r in statuses] == [(1, "not_json"), (2, "not_json")]
+    parsed = parse_messages(topic_frame(spark, [text, text + after])).orderBy("offset").collect()
+    assert [r["_id"] for r in parsed] == ["a", None]
+    lines = docs_frame(spark, [text, text + after])
+    assert [r["doc_id"] for r in object_documents(lines, "summary").collect()] == ["a"]
+    assert [r["path"] for r in check_rule(lines, "V1").collect()] == [""]
+
+
+def test_json_scalars_are_values_but_not_objects(spark):
+    values = ["5", '"text"', "null", "[1]", "tru", ""]
+    got = quarantine_bad_messages(topic_frame(spark, values)).orderBy("offset").collect()
+    assert [r["reason"] for r in got] == ["not_object"] * 4 + ["not_json", "empty"]
