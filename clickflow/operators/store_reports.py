@@ -93,13 +93,14 @@ def duplicate_id_report(docs: DataFrame) -> DataFrame:
 
 
 def event_type_daily_counts(docs: DataFrame) -> DataFrame:
-    """Events and distinct devices per UTC day and event type."""
+    """Events and distinct devices per UTC day and event type; the day is NULL
+    for times that no DATE can hold."""
     secs = _positive_seconds(F.col("j"))
-    rows = docs.select(
+    rows = docs.where(secs.isNotNull()).select(
         epoch_day(secs).alias("day"),
         _text_or_null(field(F.col("j"), "collection")).alias("collection"),
         _device(F.col("j")).alias("device"),
-    ).where(F.col("day").isNotNull())
+    )
     return rows.groupBy("day", "collection").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("device").alias("devices")
     )
@@ -130,10 +131,12 @@ def approx_distinct_devices_per_product(docs: DataFrame, rsd: float = 0.01) -> D
 
 
 def approx_daily_devices(docs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct active devices per UTC day."""
+    """HyperLogLog++ estimate of distinct active devices per UTC day; the day is
+    NULL for times that no DATE can hold."""
     j = F.col("j")
-    rows = docs.select(epoch_day(_positive_seconds(j)).alias("day"), _device(j).alias("device"))
-    return rows.where(F.col("day").isNotNull()).groupBy("day").agg(
+    rows = docs.where(_positive_seconds(j).isNotNull())
+    rows = rows.select(epoch_day(_positive_seconds(j)).alias("day"), _device(j).alias("device"))
+    return rows.groupBy("day").agg(
         F.approx_count_distinct("device", rsd).cast("double").alias("devices_est")
     )
 
