@@ -1,31 +1,34 @@
 """Exact top-k search by inner product with MaxScore.
 
-Each dimension is a query term whose postings are the vectors' values in it.
-For a block of vectors a term's contribution lies between a lower and an upper
-bound.  Terms are essential or not: the non-essential ones, taken from the
-smallest gap between bounds up, cannot lift a vector over the query's current
-k-th score by themselves.  The essential terms are summed for every vector of
-the block; the others are added only to vectors that can still compete.
+Each dimension is a query term; its postings are the vectors' values in it, and
+for a block of vectors its contribution has an upper bound.  Per query the terms
+that can add most are essential: the others together cannot lift a vector over
+the query's current k-th score.  Essential postings are traversed for all vectors
+of a block, the others are probed only for vectors that can still compete, and a
+block that cannot hold a better vector is skipped.
 
-Vectors lie in shards of consecutive vec_ids; every shard returns its best for
-every query, and the shards' lists are merged.
+Vectors are dealt over shards of about equal size; every shard returns its best
+for every query, and the shards' lists are merged.
 
 Nulls and odd rows: vectors that are null or hold a null or non-finite
-component take no part; shorter vectors count as ending in zeros; a repeated
-vec_id is a candidate each time, but one query; an empty table has no results.
+component take no part; shorter vectors count as ending in zeros; where a vec_id
+repeats, each of its rows is a query and a candidate of its own, and only the
+query's own row is left out; other columns are not read; an empty table has no
+results.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.tables import stored
+from clickflow.llm.vectors import finite
 from clickflow.sources.shipping import ship_package
 from clickflow.sources.tables import read_table
 
@@ -35,52 +38,62 @@ QUERY_EVERY = 20
 SHARD_VECTORS = 8192
 BLOCK_VECTORS = 2048
 QUERY_BLOCK = 512
+SLAB_TERMS = 8
+#: From this share of competing vectors on, probing all of a block is faster.
+DENSE = 0.02
 
 
 class Block:
-    """Vectors in ascending order of id with the bounds of each dimension."""
+    """Postings of some vectors, one row per term, with the terms' bounds."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+    def __init__(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray):
+        self.rows, self.ids = rows, ids
+        self.postings = np.ascontiguousarray(vectors.T)
         self.low, self.high = vectors.min(axis=0), vectors.max(axis=0)
 
 
-def essential_terms(low: np.ndarray, high: np.ndarray, floor: np.ndarray) -> np.ndarray:
-    """Per query and dimension: whether the term is essential, given the
-    bounds of its contribution and the score that has to be beaten."""
-    gap = high - low
-    order = np.argsort(gap, axis=1)
-    reached = np.cumsum(np.take_along_axis(gap, order, axis=1), axis=1) + low.sum(axis=1, keepdims=True)
-    essential = np.empty(gap.shape, bool)
-    np.put_along_axis(essential, order, reached > floor[:, None], axis=1)
-    return essential
-
-
 def search_block(
-    queries: np.ndarray, query_ids: np.ndarray, floor: np.ndarray, block: Block
+    queries: np.ndarray, query_rows: np.ndarray, floor: np.ndarray, block: Block
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query, place in block, score) of the vectors that beat the floors."""
-    ends = queries * block.low, queries * block.high
-    low, high = np.minimum(*ends), np.maximum(*ends)
-    open_queries = np.flatnonzero(high.sum(axis=1) > floor)
-    queries, low, high = queries[open_queries], low[open_queries], high[open_queries]
-    essential = essential_terms(low, high, floor[open_queries])
-    scores = np.where(essential, queries, 0) @ block.vectors.T
-    rest = np.where(essential, 0, high).sum(axis=1)
-    own = query_ids[open_queries]
-    competes = (scores + rest[:, None] > floor[open_queries, None]) & (own[:, None] != block.ids)
-    others = np.where(essential, 0, queries)
-    if competes.mean() > 0.02:
-        scores += others @ block.vectors.T
-        q, v = np.nonzero(competes & (scores > floor[open_queries, None]))
-        return open_queries[q], v, scores[q, v]
+    most = np.maximum(queries * block.low, queries * block.high)
+    asked = np.flatnonzero(most.sum(axis=1) > floor)
+    least = np.minimum(queries[asked] * block.low, queries[asked] * block.high)
+    # One order of terms for all queries keeps their postings in common slabs.
+    order = np.argsort(-(most[asked] - least).sum(axis=0))
+    # left[:, t]: the most that the terms from the t-th on can add.
+    left = np.cumsum(most[asked][:, order[::-1]], axis=1)[:, ::-1]
+    # The rest of the bound is what the essential terms reach at the least.
+    reached = np.cumsum(least[:, order], axis=1) - least[:, order]
+    essential = np.count_nonzero(left + reached > floor[asked, None], axis=1)
+    by_need = np.argsort(-essential)
+    asked, left, essential = asked[by_need], left[by_need], essential[by_need]
+    terms, postings = queries[asked][:, order], block.postings[order]
+
+    width = len(order)
+    scores = np.zeros((len(asked), len(block.ids)), queries.dtype)
+    done = np.minimum(-(-essential // SLAB_TERMS) * SLAB_TERMS, width)
+    for start in range(0, width, SLAB_TERMS):
+        n = np.count_nonzero(done > start)
+        slab = slice(start, start + SLAB_TERMS)
+        scores[:n] += terms[:n, slab] @ postings[slab]
+    rest = np.concatenate((left, np.zeros((len(left), 1), left.dtype)), axis=1)[np.arange(len(left)), done]
+    competes = (scores + rest[:, None] > floor[asked, None]) & (query_rows[asked, None] != block.rows)
     q, v = np.nonzero(competes)
-    total = scores[q, v] + np.einsum("ij,ij->i", others[q], block.vectors[v])
-    better = total > floor[open_queries[q]]
-    return open_queries[q[better]], v[better], total[better]
-
-
-def search(queries: np.ndarray, query_ids: np.ndarray, blocks: list[Block], top: int) -> tuple[np.ndarray, ...]:
+    if len(q) > DENSE * competes.size:
+        for start in range(0, width, SLAB_TERMS):
+            n = np.count_nonzero(done > start)
+            slab = slice(start, start + SLAB_TERMS)
+            scores[n:] += terms[n:, slab] @ postings[slab]
+        total = scores[q, v]
+    else:
+        others = np.where(np.arange(width) >= done[:, None], terms, 0)
+        total = scores[q, v] + np.einsum("ij,ji->i", others[q], postings[:, v])
+    better = total > floor[asked[q]]
+    return asked[q[better]], v[better], total[better]
+
+
+def search(queries: np.ndarray, query_rows: np.ndarray, blocks: list[Block], top: int) -> tuple[np.ndarray, ...]:
     """(query, vector id, score) of the ``top`` best vectors of all blocks.
 
     Blocks come in ascending order of id, so a later vector must beat the
@@ -89,7 +102,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, blocks: list[Block], top:
     floor = np.full(len(queries), -np.inf)
     best = np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0, queries.dtype)
     for block in blocks:
-        q, v, score = search_block(queries, query_ids, floor, block)
+        q, v, score = search_block(queries, query_rows, floor, block)
         q, ids, score = (np.concatenate(x) for x in zip(best, (q, block.ids[v], score), strict=True))
         order = np.lexsort((ids, -score, q))
         q, ids, score = q[order], ids[order], score[order]
@@ -101,101 +114,102 @@ def search(queries: np.ndarray, query_ids: np.ndarray, blocks: list[Block], top:
     return best
 
 
-def _usable(vector: Column) -> Column:
-    return vector.isNotNull() & F.forall(
-        vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    )
-
-
 def quantised(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
-    """``(vec_id, vector)`` with components floor(scale * x), padded to one width."""
-    rows = embeddings.where(_usable(F.col("embedding"))).select(F.col("vec_id").cast("long"), "embedding")
+    """Stored table ``(row, vec_id, vector)`` with components floor(scale * x),
+    padded to one width; ``row`` tells rows of one vec_id apart."""
+    rows = embeddings.where(finite(F.col("embedding")) & F.col("vec_id").isNotNull())
     width = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
     pad = F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("embedding"))
-    return rows.select("vec_id", F.concat(whole, pad).alias("vector"))
+    return stored(
+        rows.select(
+            F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long").alias("vec_id"),
+            F.concat(whole, pad).alias("vector"),
+        ),
+        "quantised_vectors",
+    )
 
 
-def packed(vectors: DataFrame, rows_per_pack: int) -> DataFrame:
-    """Vectors in runs of ascending ids: ``(part, pack, ids, vectors)`` with
-    the numbers as little-endian 64-bit integers."""
+def packed(vectors: DataFrame, size: int) -> DataFrame:
+    """Vectors dealt at random over packs of about ``size``, in ascending order
+    of id: ``(pack, rows, ids, vectors)``, numbers as little-endian 64-bit
+    integers."""
+    packs = max(1, -(-vectors.count() // size))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number = TaskContext.get().partitionId(), 0
-        ids, values = np.zeros(0, "<i8"), np.zeros((0, 0), "<i8")
+        number, parts = None, []
 
-        def row(n: int) -> pa.RecordBatch:
+        def whole() -> pa.RecordBatch:
+            columns = [b"".join(p) for p in zip(*parts, strict=True)]
             return pa.RecordBatch.from_arrays(
-                [
-                    pa.array([part], pa.int32()), pa.array([number], pa.int32()),
-                    pa.array([ids[:n].tobytes()], pa.binary()), pa.array([values[:n].tobytes()], pa.binary()),
-                ],
-                ["part", "pack", "ids", "vectors"],
+                [pa.array([number], pa.int64()), *[pa.array([c], pa.binary()) for c in columns]],
+                ["pack", "rows", "ids", "vectors"],
             )
 
         for batch in batches:
-            if not len(batch):
-                continue
-            new = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
-            ids = np.concatenate((ids, batch["vec_id"].to_numpy(zero_copy_only=False)))
-            values = np.concatenate((values.reshape(len(values), new.shape[1]), new))
-            while len(ids) >= rows_per_pack:
-                yield row(rows_per_pack)
-                number, ids, values = number + 1, ids[rows_per_pack:], values[rows_per_pack:]
-        if len(ids):
-            yield row(len(ids))
+            of_pack = batch["pack"].to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(of_pack)) + 1).tolist(), len(of_pack)]
+            for a, b in itertools.pairwise(cuts):
+                if a == b:
+                    continue
+                if parts and of_pack[a] != number:
+                    yield whole()
+                    parts = []
+                number, part = int(of_pack[a]), batch.slice(a, b - a)
+                parts.append(
+                    [part[c].to_numpy().tobytes() for c in ("row", "vec_id")]
+                    + [part["vector"].flatten().to_numpy().tobytes()]
+                )
+        if parts:
+            yield whole()
 
-    ordered = vectors.repartitionByRange("vec_id").sortWithinPartitions("vec_id")
-    return ordered.mapInArrow(pack, "part int, pack int, ids binary, vectors binary")
+    dealt = vectors.select(F.pmod(F.xxhash64("row"), F.lit(packs)).alias("pack"), "row", "vec_id", "vector")
+    ordered = dealt.repartition(packs, "pack").sortWithinPartitions("pack", "vec_id")
+    return ordered.mapInArrow(pack, "pack bigint, rows binary, ids binary, vectors binary")
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``top`` vectors of each query
-    by integer inner product, ties to the smaller vec_id, its own id excluded.
+    by integer inner product, ties to the smaller vec_id, its own row excluded.
 
-    Query blocks are sent to every shard; a shard's vectors stay in memory
-    while the blocks stream past.
+    ``vectors`` is a table of ``quantised``, ``queries`` some of its rows.  Query
+    blocks are sent to every shard; a shard's vectors stay in memory while the
+    blocks stream past.
     """
     ship_package(vectors.sparkSession)
-    shards = stored(packed(vectors.where(F.col("vec_id").isNotNull()), SHARD_VECTORS), "vector_shards")
-    single = queries.where(F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    asked = stored(packed(single, QUERY_BLOCK), "query_blocks")
-    names = shards.select("part", "pack")
-    sent = asked.select(F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), F.lit(1).alias("all"))
-    sent = names.withColumn("all", F.lit(1)).join(sent, "all").select(
-        "part", "pack", F.lit(1).alias("role"), F.col("q_ids").alias("ids"), F.col("q_vectors").alias("vectors")
-    )
-    rows = shards.select("part", "pack", F.lit(0).alias("role"), "ids", "vectors").union(sent)
-
-    def matrix(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.frombuffer(row["ids"], "<i8")
-        return ids, np.frombuffer(row["vectors"], "<i8").reshape(len(ids), -1)
+    shards = stored(packed(vectors, SHARD_VECTORS), "vector_shards")
+    asked = stored(packed(queries, QUERY_BLOCK), "query_blocks")
+    names = shards.select("pack")
+    sent = names.crossJoin(asked.drop("pack")).withColumn("role", F.lit(1))
+    rows = shards.withColumn("role", F.lit(0)).unionByName(sent)
 
     def searched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors = np.zeros(0, "i8"), np.zeros((0, 0), "i8")
+        blocks = {}
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
+                places, ids = np.frombuffer(row["rows"], "<i8"), np.frombuffer(row["ids"], "<i8")
+                values = np.frombuffer(row["vectors"], "<i8").reshape(len(ids), -1)
                 if row["role"] == 0:
-                    ids, vectors = matrix(row)
+                    shard, blocks = (places, ids, values), {}
+                    largest = float(np.abs(values).max(initial=0))
                     continue
-                query_ids, queries = matrix(row)
-                most = float(np.abs(vectors).max(initial=0)) * float(np.abs(queries).max(initial=0)) * max(1, queries.shape[1])
-                # Sums of products below 2^24 and 2^53 are exact in floating point.
-                kind = "f4" if most < 2**24 else "f8" if most < 2**53 else object
-                blocks = [
-                    Block(ids[a : a + BLOCK_VECTORS], vectors[a : a + BLOCK_VECTORS].astype(kind))
-                    for a in range(0, len(ids), BLOCK_VECTORS)
-                ]
-                q, found, score = search(queries.astype(kind), query_ids, blocks, top)
+                most = largest * float(np.abs(values).max(initial=0)) * max(1, values.shape[1])
+                # Sums of products below 2^23 and 2^52, and of two such, are exact in floating point.
+                kind = "f4" if most < 2**23 else "f8" if most < 2**52 else object
+                if kind not in blocks:
+                    starts = range(0, len(shard[1]), BLOCK_VECTORS)
+                    cuts = ([x[a : a + BLOCK_VECTORS] for x in shard] for a in starts)
+                    blocks[kind] = [Block(r, n, v.astype(kind)) for r, n, v in cuts]
+                q, found, score = search(values.astype(kind), places, blocks[kind], top)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(query_ids[q]), pa.array(found), pa.array(score.astype("i8"))],
-                    ["query_id", "vec_id", "score"],
+                    [pa.array(places[q]), pa.array(ids[q]), pa.array(found), pa.array(score.astype("i8"))],
+                    ["query_row", "query_id", "vec_id", "score"],
                 )
 
-    dealt = rows.repartition(max(1, names.count()), "part", "pack").sortWithinPartitions("part", "pack", "role")
-    found = dealt.mapInArrow(searched, "query_id bigint, vec_id bigint, score bigint")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    dealt = rows.repartition(max(1, names.count()), "pack").sortWithinPartitions("pack", "role")
+    found = dealt.mapInArrow(searched, "query_row bigint, query_id bigint, vec_id bigint, score bigint")
+    order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
         "query_id", "rank", "vec_id", "score"
     )
@@ -203,5 +217,5 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame
 
 def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nearest vectors of every twentieth vector."""
-    vectors = stored(quantised(read_table(spark, tables_dir, "embeddings")), "quantised_vectors")
+    vectors = quantised(read_table(spark, tables_dir, "embeddings"))
     return nearest(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
