@@ -148,7 +148,7 @@ def mix(documents: DataFrame) -> DataFrame:
     )
     drawn = stored(
         with_odds(sizes, expected_copies(sizes))
-        .withColumn("bucket", F.floor(F.coalesce("pareto", F.lit(1.0)) * BUCKETS).cast("int"))
+        .withColumn("bucket", F.floor(F.col("pareto") * BUCKETS).cast("int"))
         .withColumn("owed", F.lit(0.0) + F.col("part") * F.col("size")),
         "mix_drawn",
     )
@@ -156,11 +156,13 @@ def mix(documents: DataFrame) -> DataFrame:
         drawn.groupBy(F.col("source").alias("of_source")).agg(F.sum("owed").alias("source_owed")),
         "mix_owed",
     )
-    ranked = running_totals(drawn, ["source"], "bucket", ["pareto", "doc_id", "text_hash"], "size")
+    # Rows with nothing to draw are no part of the order, so none of them is sorted.
+    draws = F.col("pareto").isNotNull()
+    ranked = running_totals(
+        drawn.where(draws), ["source"], "bucket", ["pareto", "doc_id", "text_hash"], "size"
+    ).unionByName(drawn.where(~draws), allowMissingColumns=True)
     ranked = ranked.join(owed, ranked["source"].eqNullSafe(owed["of_source"]))
-    chosen = F.col("pareto").isNotNull() & (
-        F.col("total_before") + F.col("size") / 2 <= F.col("source_owed")
-    )
+    chosen = F.coalesce(F.col("total_before") + F.col("size") / 2 <= F.col("source_owed"), F.lit(False))
     copies = F.col("whole") + F.when(chosen, F.lit(1)).otherwise(F.lit(0))
     return ranked.select(
         "doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"),

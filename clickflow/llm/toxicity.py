@@ -11,16 +11,18 @@ its character sequences.  The latter recognise inflected and compounded forms.
 While training, a text's evidence comes from the other texts only.
 
 Training runs in numpy on at most ``TOXIC_SAMPLE`` toxic and ``CLEAN_SAMPLE``
-clean labelled texts of at most ``SAMPLE_BYTES`` bytes; scoring covers every
-window of every text.
+clean labelled texts, longer than ``SAMPLE_BYTES`` only where a class has few
+shorter ones; scoring covers every window of every text.
 
 Nulls and odd rows: null and empty texts are read as a window without words;
 null labels teach nothing; without labels of both kinds every score is the
-share of toxic labels (0 without any); repeated rows score alike.
+share of toxic labels (0 without any); an id labelled both ways is toxic;
+repeated rows score alike; an empty table has no scores.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.llm.tables import stored
 from clickflow.llm.words import Words, slices
 from clickflow.sources.shipping import ship_package
 from clickflow.sources.tables import read_table
@@ -36,6 +39,8 @@ from clickflow.sources.tables import read_table
 TOXIC_SAMPLE = 1500
 CLEAN_SAMPLE = 2500
 SAMPLE_BYTES = 1 << 14
+#: Examples a class gets from longer texts if it has fewer short ones.
+LEAST_SHORT = 40
 HELD_OUT_EVERY = 5
 
 WINDOW = 24
@@ -285,18 +290,37 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % HELD_OUT_EVERY == 0, F.lit(False))
 
 
+def labelled_sample(documents: DataFrame, known: DataFrame) -> DataFrame:
+    """One ``(doc_id, text, toxic)`` per sampled id of ``known (doc_id, toxic)``.
+
+    Texts of at most ``SAMPLE_BYTES`` are drawn by chance.  A class with fewer
+    than ``LEAST_SHORT`` of them is filled up to that number with its shortest
+    longer ones.  Ids and sizes are drawn first, so that only the texts of the
+    sample are moved; an id with several texts gives the first by size and hash.
+    """
+    text = F.struct(F.octet_length("text").alias("size"), F.xxhash64("text").alias("hash"))
+    sizes = documents.where("text is not null").select("doc_id", text.alias("of")).join(
+        known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id"
+    )
+    first = stored(sizes.groupBy("doc_id", "toxic").agg(F.min("of").alias("of")), "labelled_sizes")
+    short = F.col("of.size") <= SAMPLE_BYTES
+    drawn = []
+    for toxic, most in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE)):
+        rows = first.where(F.col("toxic") == toxic)
+        chosen = rows.where(short).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        lacking = max(0, LEAST_SHORT - chosen.count())
+        drawn += [chosen, rows.where(~short).orderBy("of", "doc_id").limit(lacking)]
+    # The sample's size is bounded by the limits above.
+    sample = F.broadcast(reduce(DataFrame.unionByName, drawn))
+    texts = documents.select("doc_id", "text", text.alias("of")).join(sample, ["doc_id", "of"])
+    return texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic"))
+
+
 def labelled_model(documents: DataFrame, labels: DataFrame) -> Model:
     """The model of the labels ``(doc_id, toxic)`` that are not held out."""
     known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     share = known.agg(F.avg("toxic")).first()[0] or 0.0
-    by_chance = F.xxhash64("doc_id")
-    sample = known.where("toxic = 1").orderBy(by_chance).limit(TOXIC_SAMPLE).union(
-        known.where("toxic = 0").orderBy(by_chance).limit(CLEAN_SAMPLE)
-    )
-    # The sample's size is bounded by its two limits.
-    texts = documents.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text")
-    rows = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic").toPandas()
-    rows = rows.sort_values(["doc_id", "text"]).drop_duplicates("doc_id")
+    rows = labelled_sample(documents, known).toPandas().sort_values("doc_id")
     rows = rows.sample(frac=1, random_state=1)
     return train_model(rows["text"].tolist(), rows["toxic"].to_numpy("i8"), share)
 

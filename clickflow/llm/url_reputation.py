@@ -68,7 +68,7 @@ def good_content(html: Column) -> Column:
     fewer than one in a hundred characters is part of a run of symbols."""
     junk = F.octet_length(F.regexp_replace(html, r"[^%*&$#]+|(?<![%*&$#])[%*&$#]{1,2}(?![%*&$#])", ""))
     return F.coalesce(
-        html.contains("<p>") & (junk * 100 < F.octet_length(html)), F.lit(False)
+        F.regexp_like(html, F.lit(r"(?i)<p[\s>]")) & (junk * 100 < F.octet_length(html)), F.lit(False)
     )
 
 
@@ -132,9 +132,11 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
 def judge(pages: DataFrame, outcomes: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
     """Add host, path, rule, verdict and the host's reputation to ``pages``;
-    a host without outcomes is blocked unless a rule allows it."""
+    a host without outcomes is blocked unless a rule allows it.  Columns of
+    ``pages`` under the names of added ones are replaced."""
+    added = ("host", "path", "fit", "rule", "verdict", "of_host", "host_pages", "reputation", "reputation_bound")
     reputation = host_reputation(outcomes)
-    judged = with_host_and_path(pages).withColumn("fit", rule_for(rules))
+    judged = with_host_and_path(pages.drop(*added)).withColumn("fit", rule_for(rules))
     judged = judged.join(reputation, judged["host"] == reputation["of_host"], "left").drop("of_host")
     earned = F.when(F.col("reputation_bound") >= LEAST_GOOD, F.lit("allow")).otherwise(F.lit("block"))
     return judged.withColumns(
