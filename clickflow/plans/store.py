@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from clickflow.functions.json import id_text, field
 from clickflow.functions.json import json_kind, json_text
+from clickflow.functions.text import strip_space
 from clickflow.operators import graph, projection, recommend, store_reports, validation
 from clickflow.schemas import DECLARED_FIELDS, EVENT_SCHEMA
 from clickflow.sources import store, topic as topic_source
@@ -289,11 +290,6 @@ def url_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.page_rank(edges)
 
 
-def strip_space(text):
-    """Text without leading and trailing white space of any kind."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
-
-
 def device_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices grouped through shared email addresses (case and surrounding
     white space of emails ignored); each group is named by its smallest
