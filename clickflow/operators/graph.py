@@ -1,9 +1,9 @@
 """Graph jobs over stored events: page rank of the referrer graph and
 device groups joined by shared email addresses.
 
-Both iterate joins and aggregations and cut the lineage with
-``DataFrame.checkpoint()`` into the shared checkpoint folder, so a lost
-executor costs at most the iterations since the last checkpoint.
+Both iterate joins and aggregations and cut the lineage with checkpoints or
+tables in the shared folder, so a lost executor costs at most the iterations
+since the last of them.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.sources.tables import shared_dir
+from clickflow.sources.tables import shared_dir, written
 
 
 def page_rank(
@@ -20,6 +20,8 @@ def page_rank(
     tolerance: float = 1e-10,
     round_size: int = 10,
     max_rounds: int = 60,
+    extrapolations: int = 2,
+    part_edges: int = 1_000_000,
 ) -> DataFrame:
     """PageRank of weighted edges ``(src, dst, weight)``.
 
@@ -31,42 +33,56 @@ def page_rank(
 
     Iterations run in rounds.  After each round the largest relative change
     of the last step is measured; the job stops once it is below
-    ``tolerance``.  Otherwise the slowest error component, which shrinks by
-    exactly ``d`` per step, is removed by extrapolating
-    ``y + (y - y_prev) d / (1 - d)``; further steps correct any other
-    component, and the stopping test does not depend on the extrapolation.
+    ``tolerance``.  After the first rounds the slowest error component, which
+    shrinks by exactly ``d`` per step, is removed by extrapolating
+    ``y + (y - y_prev) d / (1 - d)``.  That enlarges components of alternating
+    sign (pages that link back and forth), so the later rounds are plain steps,
+    which shrink every component.
+
+    Ranks are written as tables, whose true size the planner knows; the sizes it
+    estimates for checkpoints would multiply with every join.
+
+    The edges of a page with more than ``part_edges`` are spread over several
+    parts, and its rank is sent to each.
     """
     spark = edges.sparkSession
     shared_dir(spark)
-    out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
+    out = edges.groupBy("src").agg(
+        F.sum("weight").alias("out"), F.ceil(F.count(F.lit(1)) / part_edges).cast("int").alias("parts")
+    )
+    part = F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int")
     moves = edges.join(out, "src").select(
-        "src", "dst", (F.lit(damping) * F.col("weight") / F.col("out")).alias("p")
-    ).repartition("src").checkpoint()
-    nodes = edges.select(F.col("src").alias("page")).union(edges.select(F.col("dst").alias("page")))
-    nodes = nodes.distinct().repartition("page").checkpoint()
+        "src", part.alias("part"), "dst", (F.lit(damping) * F.col("weight") / F.col("out")).alias("p")
+    ).repartition("src", "part").checkpoint()
+    nodes = edges.select(F.col("src").alias("page")).union(edges.select(F.col("dst").alias("page"))).distinct()
+    nodes = nodes.join(out, nodes["page"] == out["src"], "left").select(
+        "page", F.coalesce("parts", F.lit(1)).alias("parts")
+    ).repartition("page").checkpoint()
 
     def step(y: DataFrame) -> DataFrame:
-        contrib = y.join(moves, y["page"] == moves["src"]).groupBy("dst").agg(
-            F.sum(F.col("y") * F.col("p")).alias("c")
-        )
+        sent = y.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        contrib = sent.join(moves, (sent["page"] == moves["src"]) & (sent["part"] == moves["part"])).groupBy(
+            "dst"
+        ).agg(F.sum(F.col("y") * F.col("p")).alias("c"))
         return nodes.join(contrib, nodes["page"] == contrib["dst"], "left").select(
-            "page", (F.lit(1.0) + F.coalesce(F.col("c"), F.lit(0.0))).alias("y")
+            "page", "parts", (F.lit(1.0) + F.coalesce(F.col("c"), F.lit(0.0))).alias("y")
         )
 
-    y = nodes.select("page", F.lit(1.0).alias("y"))
+    y = nodes.withColumn("y", F.lit(1.0))
     gain = damping / (1.0 - damping)
-    for _ in range(max_rounds):
+    for done in range(max_rounds):
         for k in range(round_size - 1):
             y = step(y)
             if (k + 1) % 5 == 0:
-                y = y.checkpoint()
-        prev = y.checkpoint()
-        y = step(prev).checkpoint()
-        both = y.join(prev.withColumnRenamed("y", "yp"), "page")
+                y = written(y, "page_ranks")
+        prev = written(y, "page_ranks")
+        y = written(step(prev), "page_ranks")
+        both = y.join(prev.select("page", F.col("y").alias("yp")), "page")
         change = both.agg(F.max(F.abs(F.col("y") - F.col("yp")) / F.col("y"))).first()[0]
         if change is None or change < tolerance:
             break
-        y = both.select("page", (F.col("y") + (F.col("y") - F.col("yp")) * F.lit(gain)).alias("y"))
+        if done < extrapolations:
+            y = both.select("page", "parts", (F.col("y") + (F.col("y") - F.col("yp")) * F.lit(gain)).alias("y"))
     else:
         raise RuntimeError(f"page ranks still change by {change:.1e} after {max_rounds} rounds")
     total = y.agg(F.sum("y")).first()[0]
