@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import random
 import re
 from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from clickflow.operators import recommend
 from clickflow.plans import store, topic, totals
 
 
@@ -227,3 +230,21 @@ def test_cart_pair_counts(spark, tables):
 @pytest.mark.parametrize("name", ["upsert_totals", "accumulate_totals", "reconcile_totals"])
 def test_result_table_jobs_run(spark, tables, name):
     assert getattr(totals, name)(spark, tables).count() >= 0
+
+
+def test_recommendations_read_few_partners_of_a_hot_product(spark):
+    """Made-up shoppers: all view product 0, which was bought with 400 others."""
+    rng = random.Random(3)
+    events = [{"device_id": f"d{i}", "collection": "product_page_view", "product_id": p}
+              for i in range(60) for p in {0, rng.randrange(9), rng.randrange(400)}]
+    carts = [[0, 1 + i % 400, *rng.sample(range(9), 2)] for i in range(600)]
+    events += [{"device_id": f"d{i % 80}", "collection": "checkout_success",
+                "cart_products": [{"product_id": p} for p in cart]} for i, cart in enumerate(carts)]
+    docs = spark.createDataFrame([(json.dumps(e),) for e in events], "doc string").select(F.parse_json("doc").alias("j"))
+    whole = sorted(map(tuple, recommend.recommend(docs, most=10**6).collect()))
+    assert len(whole) == 800
+    for most in (0, 20, 399):
+        assert sorted(map(tuple, recommend.recommend(docs, most=most).collect())) == whole
+    views = spark.createDataFrame([(f"d{i}", "0", 1.0, False) for i in range(60)], "device_id string, product_id string, w double, owned boolean")
+    ranked = recommend.ranked_partners(recommend.co_purchases(recommend.interactions(docs)), 200)
+    assert recommend.first_partners(recommend.reading_depths(views, ranked, 10), ranked).count() == 600
